@@ -22,13 +22,13 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 OUTER_BLANKS = r"^\s+|\s+$"
 ONLY_BLANKS = r"^\s+$"
 
-# The three click-date layouts of the feed, tried in this order. Each regular
-# expression captures (year, month, day) by group number; the day and month have
-# one or two digits and the year exactly four.
+# The three click-date layouts of the feed, tried in this order: a regular
+# expression that fixes the shape (day and month one or two digits, year four,
+# nothing else) and the date pattern that reads it.
 DATE_LAYOUTS = (
-    ("M/D/YYYY", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2),
-    ("YYYY-M-D", r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", 1, 2, 3),
-    ("D-M-YYYY", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 2, 1),
+    ("M/D/YYYY", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
+    ("YYYY-M-D", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+    ("D-M-YYYY", r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "d-M-yyyy"),
 )
 
 
@@ -49,15 +49,27 @@ def strip_blanks(c: Column | str) -> Column:
     return F.regexp_replace(as_column(c), OUTER_BLANKS, "")
 
 
-def _layout_date(text: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(text, pattern, y),
-        F.regexp_extract(text, pattern, m),
-        F.regexp_extract(text, pattern, d),
-    )
-    year_ok = F.regexp_extract(text, pattern, y) != F.lit("0000")
-    return F.when(text.rlike(pattern) & year_ok, F.try_to_date(iso, "yyyy-M-d"))
+def money_text(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """Money text without tokens, '$', ',' or outer white space, ready to parse."""
+    return strip_blanks(F.regexp_replace(null_if_token(c, tokens), "[$,]", ""))
+
+
+def count_text(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """Count text without tokens or outer white space, ready to parse."""
+    return strip_blanks(null_if_token(c, tokens))
+
+
+def _layout_date(text: Column, shape: str, pattern: str) -> Column:
+    # The parse sits inside the shape test so that text of another layout is
+    # never handed to the date parser, where a failed parse is expensive.
+    parsed = F.when(text.rlike(shape), F.try_to_date(text, pattern))
+    return F.when(F.year(parsed) >= 1, parsed)
+
+
+def date_from_stripped(text: Column | str) -> Column:
+    """Date of click-date text already stripped of outer white space, else NULL."""
+    t = as_column(text)
+    return F.coalesce(*[_layout_date(t, shape, pattern) for _, shape, pattern in DATE_LAYOUTS])
 
 
 def parse_click_date(c: Column | str) -> Column:
@@ -66,8 +78,7 @@ def parse_click_date(c: Column | str) -> Column:
     The first layout that reads the stripped text as a real calendar date wins;
     impossible days, two-digit years, trailing times and junk give NULL.
     """
-    text = strip_blanks(c)
-    return F.coalesce(*[_layout_date(text, p, y, m, d) for _, p, y, m, d in DATE_LAYOUTS])
+    return date_from_stripped(strip_blanks(c))
 
 
 def click_date_layout(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -75,29 +86,30 @@ def click_date_layout(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> C
     raw = as_column(c)
     text = strip_blanks(raw)
     label = F.lit("unparseable")
-    for name, p, y, m, d in reversed(DATE_LAYOUTS):
-        label = F.when(_layout_date(text, p, y, m, d).isNotNull(), F.lit(name)).otherwise(label)
+    for name, shape, pattern in reversed(DATE_LAYOUTS):
+        label = F.when(_layout_date(text, shape, pattern).isNotNull(), F.lit(name)).otherwise(label)
     missing = raw.isNull() | raw.isin(list(tokens)) if tokens else raw.isNull()
     return F.when(missing, F.lit("missing")).otherwise(label)
 
 
+def money_from_text(text: Column | str) -> Column:
+    """DECIMAL(12,2) of prepared money text (see :func:`money_text`), else NULL."""
+    t = as_column(text)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(12,2)"))
+
+
 def parse_money(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Exact DECIMAL(12,2) of a money text, else NULL.
 
     Every '$' and ',' is removed, then outer white space; what remains must be a
     finite number, rounded half away from zero to cents and fitting 12 digits.
     """
-    text = strip_blanks(F.regexp_replace(null_if_token(c, tokens), "[$,]", ""))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(12,2)"))
+    return money_from_text(money_text(c, tokens))
 
 
-def parse_count(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """Whole number of a count text, truncated toward zero, else NULL.
-
-    Plain numbers are truncated exactly by keeping their integer digits; numbers
-    with an exponent go through an exact decimal. Values beyond BIGINT are NULL.
-    """
-    text = strip_blanks(null_if_token(c, tokens))
+def count_from_text(text: Column | str) -> Column:
+    """BIGINT of prepared count text (see :func:`count_text`), truncated toward zero."""
+    text = as_column(text)
     integer_digits = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
     plain = F.when(integer_digits.rlike(r"[0-9]"), integer_digits.try_cast("bigint")).otherwise(
         F.lit(0).cast("bigint")
@@ -110,6 +122,15 @@ def parse_count(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     )
 
 
+def parse_count(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """Whole number of a count text, truncated toward zero, else NULL.
+
+    Plain numbers are truncated exactly by keeping their integer digits; numbers
+    with an exponent go through an exact decimal. Values beyond BIGINT are NULL.
+    """
+    return count_from_text(count_text(c, tokens))
+
+
 def parse_row_id(c: Column | str) -> Column:
     """The feed row number as BIGINT when the text is an integer, else NULL."""
     col = as_column(c)

@@ -11,18 +11,25 @@ stage with no shuffle, however large the feed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens.functions.cleaning import (
+    count_from_text,
+    count_text,
+    date_from_stripped,
     fill_label,
+    money_from_text,
+    money_text,
     null_if_token,
     parse_click_date,
     parse_count,
     parse_money,
     parse_row_id,
+    strip_blanks,
 )
 from partnerlens.schemas import (
     FEED_COLUMNS,
@@ -95,19 +102,30 @@ def validate_rows(raw: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFr
     so the same DataFrame feeds both :func:`clean_rows` and
     :func:`quarantine_rows`.
     """
-    typed = raw.withColumns(
+    # Texts are prepared in one projection and parsed in the next, so each
+    # regular-expression clean-up runs once per value, not once per use.
+    prepared = raw.withColumns(
+        {
+            "txt_click_date": strip_blanks("click_date"),
+            "txt_clicks": count_text("clicks", tokens),
+            "txt_conversions": count_text("conversions", tokens),
+            "txt_revenue": money_text("revenue", tokens),
+            "txt_commission_paid": money_text("commission_paid", tokens),
+        }
+    )
+    typed = prepared.withColumns(
         {
             "std_source_row_id": parse_row_id("row_id"),
             "std_partner_id": null_if_token("partner_id", tokens),
             "std_partner_name": null_if_token("partner_name", tokens),
-            "std_click_date": parse_click_date("click_date"),
-            "std_clicks": parse_count("clicks", tokens),
-            "std_conversions": parse_count("conversions", tokens),
-            "std_revenue": parse_money("revenue", tokens),
-            "std_commission_paid": parse_money("commission_paid", tokens),
+            "std_click_date": date_from_stripped("txt_click_date"),
+            "std_clicks": count_from_text("txt_clicks"),
+            "std_conversions": count_from_text("txt_conversions"),
+            "std_revenue": money_from_text("txt_revenue"),
+            "std_commission_paid": money_from_text("txt_commission_paid"),
             **{f"std_{c}": fill_label(c, tokens) for c in LABEL_COLUMNS},
         }
-    )
+    ).drop("txt_click_date", "txt_clicks", "txt_conversions", "txt_revenue", "txt_commission_paid")
     checks = [
         (F.col("std_partner_id").isNull() | F.col("std_partner_name").isNull(), REASON_MISSING_PARTNER),
         (F.col("std_click_date").isNull(), REASON_BAD_DATE),
@@ -118,7 +136,14 @@ def validate_rows(raw: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFr
         (F.col("std_source_row_id").isNull(), REASON_BAD_ROW_ID),
     ]
     reasons = F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for failed, reason in checks]))
-    return typed.withColumn("reasons", reasons)
+    # The observed metric counts validated and clean rows as the rows go by.
+    # It also stops the optimizer from pushing a later filter on ``reasons``
+    # below this projection, which would parse every value twice.
+    return typed.withColumn("reasons", reasons).observe(
+        f"feed_validation_{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("validated_rows"),
+        F.count_if(F.size("reasons") == 0).alias("clean_rows"),
+    )
 
 
 def clean_rows(validated: DataFrame) -> DataFrame:

@@ -22,7 +22,14 @@ def _strip(x: str) -> str:
     return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 
 
-def _layout(t: str, pattern: str, y: int, m: int, d: int) -> str:
+# (year, month, day) group numbers of each layout's capturing pattern.
+_GROUPS = {"M/D/YYYY": (3, 1, 2), "YYYY-M-D": (1, 2, 3), "D-M-YYYY": (3, 2, 1)}
+
+
+def _layout(t: str, name: str, shape: str) -> str:
+    pattern = shape.replace("[0-9]{1,2}", "([0-9]{1,2})").replace("[0-9]{4}", "([0-9]{4})")
+    y, m, d = _GROUPS[name]
+
     def part(g: int) -> str:
         return f"regexp_extract({t}, '{pattern}', {g})"
 
@@ -33,11 +40,11 @@ def _layout(t: str, pattern: str, y: int, m: int, d: int) -> str:
 
 
 def _date(t: str) -> str:
-    return "coalesce(" + ", ".join(_layout(t, p, y, m, d) for _, p, y, m, d in DATE_LAYOUTS) + ")"
+    return "coalesce(" + ", ".join(_layout(t, name, shape) for name, shape, _ in DATE_LAYOUTS) + ")"
 
 
 def _layout_name(t: str, raw: str) -> str:
-    arms = " ".join(f"WHEN {_layout(t, p, y, m, d)} IS NOT NULL THEN '{name}'" for name, p, y, m, d in DATE_LAYOUTS)
+    arms = " ".join(f"WHEN {_layout(t, name, shape)} IS NOT NULL THEN '{name}'" for name, shape, _ in DATE_LAYOUTS)
     return f"(CASE WHEN {raw} IS NULL OR {raw} IN {TOKENS} THEN 'missing' {arms} ELSE 'unparseable' END)"
 
 

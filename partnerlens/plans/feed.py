@@ -14,7 +14,8 @@ from partnerlens.operators import cleaning as C
 from partnerlens.operators import profiling as P
 from partnerlens.operators import star as S
 from partnerlens.schemas import FEED_COLUMNS
-from partnerlens.sources.tables import read_table
+from partnerlens.sources.storage import shared_root
+from partnerlens.sources.tables import read_table, spread_if_narrow
 
 # Load time stamped on rows when the caller gives none: a fixed instant, so
 # that a rerun over the same input gives the same rows.
@@ -22,7 +23,7 @@ DEFAULT_LOAD_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_raw")
+    return spread_if_narrow(read_table(spark, data_dir, "feed_raw"))
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +110,13 @@ def dim_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_performance(spark: SparkSession, data_dir: str, loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """The performance fact built from clean rows."""
-    clean = _clean(spark, data_dir)
+    """The performance fact built from clean rows.
+
+    The clean rows feed the campaign list and three passes of the row
+    numbering, so they are checkpointed once to the shared folder.
+    """
+    shared_root(spark)
+    clean = _clean(spark, data_dir).checkpoint()
     return S.fact_performance(clean, S.dim_campaign(clean), loaded_at)
 
 

@@ -27,3 +27,17 @@ def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
         read_table(spark, data_dir, "partner_dim"),
         read_table(spark, data_dir, "campaign_dim"),
     )
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than cores.
+
+    A large table already has one split per file block and is returned as it
+    is. Only a table held in a few small files pays one round-robin shuffle,
+    so that row-level work on it (parsing, validation) uses every core; the
+    shuffle carries only the columns the query reads.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
