@@ -183,3 +183,52 @@ def revenue_quantiles_by_type(
         )
         .orderBy(F.col("partner_type").asc_nulls_last())
     )
+
+
+def partner_activity_gaps(fact: DataFrame) -> DataFrame:
+    """Each partner's active span and the months inside it with no fact rows.
+
+    Health averages skip empty months, so a partner who started late, paused
+    or stopped early can look stable or declining for the wrong reason; this
+    report shows where the gaps are. Counted over calendar months of
+    click_date, orphan partners included.
+    """
+    months = fact.select("partner_id", F.trunc("click_date", "month").alias("month")).distinct()
+    spans = months.groupBy("partner_id").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count(F.lit(1)).alias("active_months"),
+    )
+    span = (F.months_between("last_month", "first_month").cast("bigint") + 1).alias("span_months")
+    return (
+        spans.select("partner_id", "first_month", "last_month", span, "active_months")
+        .withColumn("missing_months", F.col("span_months") - F.col("active_months"))
+        .orderBy(F.col("missing_months").desc(), F.col("partner_id").asc())
+    )
+
+
+def campaign_monthly_trend(fact: DataFrame, campaign_dim: DataFrame) -> DataFrame:
+    """Revenue, clicks, conversions and conversion rate per campaign name and month.
+
+    Fact rows whose campaign is missing or unknown are left out; two ids
+    sharing a name are one campaign, as in campaign_effectiveness.
+    """
+    cells = (
+        fact.join(F.broadcast(campaign_dim), "campaign_id", "inner")
+        .groupBy("campaign_name", F.trunc("click_date", "month").alias("month"))
+        .agg(
+            F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
+            F.sum("clicks").alias("total_clicks"),
+            F.sum("conversions").alias("total_conversions"),
+        )
+    )
+    return cells.select(
+        "campaign_name",
+        "month",
+        "total_revenue",
+        "total_clicks",
+        "total_conversions",
+        ratio_half_up(f"{exact('total_conversions')} * 100", exact("total_clicks"), 2).alias(
+            "conversion_rate_pct"
+        ),
+    ).orderBy("campaign_name", "month")

@@ -64,3 +64,27 @@ SELECT partner_id, CAST(revenue AS DECIMAL(22,2)) AS total_revenue,
     CAST(commission AS DECIMAL(22,2)) AS total_commission,
     {ratio_half_up(cents('commission') + ' * 100', cents('revenue'), 2)} AS commission_rate_pct
 FROM totals ORDER BY partner_id"""
+
+PARTNER_ACTIVITY_GAPS_SQL = f"""
+WITH months AS (
+    SELECT DISTINCT partner_id, {month_of('click_date')} AS month FROM performance_fact
+), spans AS (
+    SELECT partner_id, min(month) AS first_month, max(month) AS last_month, COUNT(*) AS active_months
+    FROM months GROUP BY 1
+)
+SELECT partner_id, first_month, last_month,
+    CAST(date_diff('month', first_month, last_month) + 1 AS BIGINT) AS span_months, active_months,
+    CAST(date_diff('month', first_month, last_month) + 1 - active_months AS BIGINT) AS missing_months
+FROM spans ORDER BY missing_months DESC, partner_id"""
+
+CAMPAIGN_MONTHLY_TREND_SQL = f"""
+WITH cells AS (
+    SELECT c.campaign_name, {month_of('f.click_date')} AS month, SUM(f.revenue) AS revenue,
+        CAST(SUM(f.clicks) AS HUGEINT) AS clicks, CAST(SUM(f.conversions) AS HUGEINT) AS conversions
+    FROM performance_fact f JOIN campaign_dim c ON c.campaign_id = f.campaign_id
+    GROUP BY 1, 2
+)
+SELECT campaign_name, month, CAST(revenue AS DECIMAL(22,2)) AS total_revenue,
+    CAST(clicks AS BIGINT) AS total_clicks, CAST(conversions AS BIGINT) AS total_conversions,
+    {ratio_half_up('conversions * 100', 'clicks', 2)} AS conversion_rate_pct
+FROM cells ORDER BY campaign_name, month"""

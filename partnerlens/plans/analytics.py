@@ -120,3 +120,13 @@ def approx_distinct_partners_by_month(spark: SparkSession, data_dir: str) -> Dat
 def revenue_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate revenue percentiles per partner type."""
     return R.revenue_quantiles_by_type(_fact(spark, data_dir), _partners(spark, data_dir))
+
+
+def partner_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without revenue inside each partner's active span."""
+    return R.partner_activity_gaps(_fact(spark, data_dir))
+
+
+def campaign_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and conversion rate per campaign and month."""
+    return R.campaign_monthly_trend(_fact(spark, data_dir), read_table(spark, data_dir, "campaign_dim"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens.operators import forecast as FC
+from partnerlens.sources.storage import shared_root
 from partnerlens.sources.tables import read_table
 
 TYPE_KEY = ["partner_type"]
@@ -19,6 +20,16 @@ def type_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_type_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type series, checkpointed once for jobs that read it several times.
+
+    It holds one row per partner type and month, so the checkpoint is tiny,
+    while each re-read of the fact would scan it again.
+    """
+    shared_root(spark)
+    return type_series(spark, data_dir).checkpoint()
+
+
 def partner_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.partner_revenue_series(read_table(spark, data_dir, "performance_fact"))
 
@@ -57,17 +68,17 @@ def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly history of the partner type with the most revenue."""
-    return FC.top_series(type_series(spark, data_dir), "partner_type")
+    return FC.top_series(shared_type_series(spark, data_dir), "partner_type")
 
 
 def forecast_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actuals and both forecasts of the top partner type, in long form."""
-    return FC.forecast_chart_data(type_series(spark, data_dir), "partner_type")
+    return FC.forecast_chart_data(shared_type_series(spark, data_dir), "partner_type")
 
 
 def recommended_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partner type and month, the forecast of the backtest's winner."""
-    series = type_series(spark, data_dir)
+    series = shared_type_series(spark, data_dir)
     return FC.recommended_forecast(
         FC.revenue_forecast(series, TYPE_KEY), FC.backtest_report(series, TYPE_KEY), "partner_type"
     )

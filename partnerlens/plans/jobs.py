@@ -30,7 +30,7 @@ from partnerlens.schemas import (
     STAR_FACT_SCHEMA,
 )
 from partnerlens.sources import files, warehouse
-from partnerlens.sources.storage import new_location
+from partnerlens.sources.storage import new_location, shared_root
 from partnerlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -226,7 +226,7 @@ def business_reports_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_forecast_job(fact: DataFrame, partners: DataFrame, target: str) -> dict[str, str]:
     """Forecast, backtest and chart tables per partner type, written under ``target``."""
-    series = FC.type_revenue_series(fact, partners)
+    series = FC.type_revenue_series(fact, partners).checkpoint()
     outputs = {
         "forecast_by_partner_type": FC.revenue_forecast(series, ["partner_type"]),
         "forecast_backtest_accuracy": FC.backtest_report(series, ["partner_type"]),
@@ -241,6 +241,7 @@ def revenue_forecast_job(fact: DataFrame, partners: DataFrame, target: str) -> d
 
 def revenue_forecast_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecasting job; returns the forecast table as written."""
+    shared_root(spark)
     paths = revenue_forecast_job(
         read_table(spark, data_dir, "performance_fact"),
         read_table(spark, data_dir, "partner_dim"),

@@ -23,6 +23,8 @@ CASES = [
     (analytics.partner_type_roi, reports_sql.PARTNER_TYPE_ROI_SQL, True),
     (analytics.monthly_trend, reports_sql.MONTHLY_TREND_SQL, True),
     (analytics.effective_commission_rate, reports_sql.EFFECTIVE_COMMISSION_RATE_SQL, True),
+    (analytics.partner_activity_gaps, reports_sql.PARTNER_ACTIVITY_GAPS_SQL, True),
+    (analytics.campaign_monthly_trend, reports_sql.CAMPAIGN_MONTHLY_TREND_SQL, True),
 ]
 
 
