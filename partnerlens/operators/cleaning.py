@@ -174,10 +174,32 @@ def raw_payload(columns: Sequence[str] = FEED_COLUMNS) -> F.Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def compact_validated(validated: DataFrame) -> DataFrame:
+    """The validated rows with only what the load needs downstream.
+
+    Clean rows keep their standardized values; the raw text survives only as
+    the JSON payload of rejected rows, so the stored table is about the size
+    of the clean feed rather than twice the landed feed.
+    """
+    return validated.select(
+        "partner_id",
+        "partner_name",
+        "received_at",
+        "source_file",
+        *[c for c in validated.columns if c.startswith("std_")],
+        "reasons",
+        F.when(F.size("reasons") > 0, raw_payload()).alias("raw_data"),
+    )
+
+
 def quarantine_rows(validated: DataFrame) -> DataFrame:
-    """Rows that failed a rule: id, the joined reasons and the original values as JSON."""
+    """Rows that failed a rule: id, the joined reasons and the original values as JSON.
+
+    Works on :func:`validate_rows` output and on :func:`compact_validated`.
+    """
+    payload = F.col("raw_data") if "raw_data" in validated.columns else raw_payload()
     return validated.filter(F.size("reasons") > 0).select(
         F.col("std_source_row_id").alias("source_row_id"),
         F.array_join("reasons", REASON_SEPARATOR).alias("quarantine_reason"),
-        raw_payload().alias("raw_data"),
+        payload.alias("raw_data"),
     )

@@ -104,16 +104,18 @@ def with_sequence(
     )
 
 
+def keyed_fact_rows(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Clean rows with campaign names swapped for dimension keys, not yet numbered."""
+    return clean.join(campaigns.select("campaign_id", F.col("campaign_name").alias("campaign")), "campaign", "inner")
+
+
 def fact_performance(clean: DataFrame, campaigns: DataFrame, loaded_at) -> DataFrame:
     """The fact: campaign names swapped for keys, fact_id 1..N and the load time.
 
     fact_id follows (source_row_id, received_at); rows tied on both are
     ordered by their remaining values, so a reload gives the same ids.
     """
-    keyed = clean.join(
-        campaigns.select("campaign_id", F.col("campaign_name").alias("campaign")), "campaign", "inner"
-    )
-    numbered = with_sequence(keyed, "source_row_id", FACT_ORDER_TIEBREAK, "fact_id")
+    numbered = with_sequence(keyed_fact_rows(clean, campaigns), "source_row_id", FACT_ORDER_TIEBREAK, "fact_id")
     return numbered.select(
         "fact_id",
         "source_row_id",

@@ -21,14 +21,7 @@ from partnerlens.operators import profiling as P
 from partnerlens.operators import quality as Q
 from partnerlens.operators import reports as R
 from partnerlens.operators import star as S
-from partnerlens.schemas import (
-    CAMPAIGN_DIM_SCHEMA,
-    FEED_COLUMNS,
-    LANDING_SCHEMA,
-    PARTNER_DIM_SCHEMA,
-    PERFORMANCE_FACT_SCHEMA,
-    STAR_FACT_SCHEMA,
-)
+from partnerlens.schemas import FEED_COLUMNS, LANDING_SCHEMA, PERFORMANCE_FACT_SCHEMA, STAR_FACT_SCHEMA
 from partnerlens.sources import files, warehouse
 from partnerlens.sources.storage import new_location, shared_root
 from partnerlens.sources.tables import read_table
@@ -77,45 +70,40 @@ def feed_load(
     """The whole batch load of a landed feed into the star.
 
     1. Land the twelve feed columns as text, replacing the landing table.
-    2. Validate every row once and keep the result as a table under
+    2. Validate every row once and store the compact result under
        ``target`` (this cuts the lineage; every later step reads it).
-    3. Build the dimensions and the fact from clean rows, check keys,
-       foreign keys and column rules, and stop before replacing any table
-       when a blocking rule is broken.
-    4. Replace dim_partner, dim_campaign and fact_performance; append the
-       rejects to the quarantine with the load time.
+    3. Build the dimensions from clean rows (small; checkpointed), check
+       keys, foreign keys and column rules on the dimensions and the keyed
+       fact rows, and stop before replacing any table when a blocking rule
+       is broken.
+    4. Replace dim_partner, dim_campaign and fact_performance, writing the
+       numbered fact once; append the rejects to the quarantine with the
+       load time.
     """
     spark = raw.sparkSession
+    shared_root(spark)
     paths = {
         name: f"{target}/{name}"
         for name in ("landing", "validated", "dim_partner", "dim_campaign", "fact_performance", "quarantine")
     }
     raw_rows = land_feed(raw, paths["landing"])
 
-    C.validate_rows(raw).write.mode("overwrite").parquet(paths["validated"])
+    C.compact_validated(C.validate_rows(raw)).write.mode("overwrite").parquet(paths["validated"])
     validated = spark.read.parquet(paths["validated"])
 
     clean = C.clean_rows(validated)
-    partners = S.dim_partner(clean)
-    campaigns = S.dim_campaign(clean)
-    fact = S.fact_performance(clean, campaigns, loaded_at)
-
-    staged = {name: f"{target}/_staged_{name}" for name in ("dim_partner", "dim_campaign", "fact_performance")}
-    partners.write.mode("overwrite").parquet(staged["dim_partner"])
-    campaigns.write.mode("overwrite").parquet(staged["dim_campaign"])
-    fact.write.mode("overwrite").parquet(staged["fact_performance"])
-    staged_tables = {
-        "partner_dim": spark.read.schema(PARTNER_DIM_SCHEMA).parquet(staged["dim_partner"]),
-        "campaign_dim": spark.read.schema(CAMPAIGN_DIM_SCHEMA).parquet(staged["dim_campaign"]),
-        "performance_fact": spark.read.schema(STAR_FACT_SCHEMA).parquet(staged["fact_performance"]),
-    }
-    report = Q.star_integrity_report(staged_tables)
+    partners = S.dim_partner(clean).checkpoint()
+    campaigns = S.dim_campaign(clean).checkpoint()
+    keyed = S.keyed_fact_rows(clean, campaigns)
+    report = Q.star_integrity_report(
+        {"partner_dim": partners, "campaign_dim": campaigns, "performance_fact": keyed}
+    )
     integrity = [tuple(r) for r in report.collect()]
     Q.assert_no_blocking_violations(report, blocking_rules)
 
-    warehouse.table_full_refresh(staged_tables["partner_dim"], paths["dim_partner"])
-    warehouse.table_full_refresh(staged_tables["campaign_dim"], paths["dim_campaign"])
-    warehouse.table_full_refresh(staged_tables["performance_fact"], paths["fact_performance"])
+    warehouse.table_full_refresh(partners, paths["dim_partner"])
+    warehouse.table_full_refresh(campaigns, paths["dim_campaign"])
+    warehouse.table_full_refresh(S.fact_performance(clean, campaigns, loaded_at), paths["fact_performance"])
     warehouse.quarantine_append(C.quarantine_rows(validated), paths["quarantine"], loaded_at)
 
     summary = P.load_summary(validated).first().asDict()

@@ -141,3 +141,27 @@ def test_blocking_rule_stops_before_publishing(spark):
     with pytest.raises(Q.IntegrityError):
         Q.assert_no_blocking_violations(report, jobs.KEY_RULES)
     Q.assert_no_blocking_violations(report, [("performance_fact", "clicks", "non_negative")])
+
+
+def test_warehouse_tables_create_and_reset(spark, folder):
+    from partnerlens.sources.catalog import warehouse_tables
+
+    names = warehouse_tables(spark, folder, landing_db="pl_raw", model_db="pl_model", replace=True)
+    fact_cols = [f.name for f in spark.table(names["fact_performance"]).schema.fields]
+    assert fact_cols[0] == "fact_id" and fact_cols[-1] == "click_month"
+    assert len(spark.table(names["landing"]).columns) == 12
+    spark.sql(f"INSERT INTO {names['dim_campaign']} VALUES (1, 'Spring')")
+    assert spark.table(names["dim_campaign"]).count() == 1
+    warehouse_tables(spark, folder, landing_db="pl_raw", model_db="pl_model")
+    assert spark.table(names["dim_campaign"]).count() == 1
+    warehouse_tables(spark, folder, landing_db="pl_raw", model_db="pl_model", replace=True)
+    assert spark.table(names["dim_campaign"]).count() == 0
+
+
+def test_typed_scan_can_infer_types(spark, folder):
+    path = os.path.join(folder, "inferred")
+    files.csv_export(_fact(spark), path)
+    inferred = files.csv_typed_scan(spark, path, schema=None)
+    types = dict(inferred.dtypes)
+    assert types["click_date"] == "date" and types["clicks"] in ("int", "bigint")
+    assert inferred.count() == 4
