@@ -37,7 +37,12 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     so that row-level work on it (parsing, validation) uses every core; the
     shuffle carries only the columns the query reads.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD interface (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
