@@ -82,8 +82,8 @@ def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -228,3 +228,115 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+# Running totals kept per partner and click day while the day's lateness
+# window is open; money is held as whole cents so sums stay exact.
+DAY_STATE_SCHEMA = StructType(
+    [
+        StructField("n_rows", LongType(), False),
+        StructField("clicks", LongType(), False),
+        StructField("conversions", LongType(), False),
+        StructField("revenue_cents", LongType(), False),
+        StructField("commission_cents", LongType(), False),
+    ]
+)
+
+DAY_UPDATE_SCHEMA = StructType(
+    [
+        StructField("partner_id", StringType(), True),
+        StructField("click_date", DateType(), True),
+        *DAY_STATE_SCHEMA.fields,
+    ]
+)
+
+
+def _update_day_totals(key, batches, state):
+    """Add a batch of one partner-day's on-time rows to its running totals.
+
+    Emits the updated totals; when the arrival watermark passes the end of
+    the day's lateness window the state times out and is dropped, since no
+    on-time row for that day can arrive any more.
+    """
+    import pandas as pd
+
+    if state.hasTimedOut:
+        state.remove()
+        return
+    totals = list(state.get) if state.exists else [0, 0, 0, 0, 0]
+    closes_ms = None
+    for pdf in batches:
+        totals[0] += len(pdf)
+        totals[1] += int(pdf["clicks"].sum())
+        totals[2] += int(pdf["conversions"].sum())
+        totals[3] += int(pdf["revenue_cents"].sum())
+        totals[4] += int(pdf["commission_cents"].sum())
+        closes_ms = int(pdf["closes_ms"].iloc[0])
+    state.update(tuple(totals))
+    state.setTimeoutTimestamp(max(closes_ms, state.getCurrentWatermarkMs() + 1))
+    partner_id, click_date = key
+    yield pd.DataFrame(
+        [[partner_id, click_date, *totals]],
+        columns=[f.name for f in DAY_UPDATE_SCHEMA.fields],
+    )
+
+
+def start_daily_partner_revenue_stateful(
+    spark: SparkSession,
+    landing_dir: str,
+    paths: StreamPaths,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    late_after_days: int = LATE_AFTER_DAYS,
+    arrival_disorder: str = "1 hour",
+) -> StreamingQuery:
+    """Daily revenue per partner with bounded streaming state.
+
+    On-time clean rows are grouped by (partner, click day) in
+    ``applyInPandasWithState``. A watermark on arrival time, allowing
+    ``arrival_disorder`` between files, times each day out once its lateness
+    window has closed, so the state holds only days that can still change.
+    Each micro-batch writes the updated totals of the days it touched into a
+    folder named after its batch id; the latest update of a day is its total.
+    Files must arrive in arrival-time order, give or take ``arrival_disorder``.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    clean = on_time(C.clean_rows(C.validate_rows(read_feed_stream(spark, landing_dir, files_per_batch))), late_after_days)
+    closes = F.date_add("click_date", late_after_days).cast("timestamp_ntz").cast("timestamp")
+    rows = clean.select(
+        "partner_id",
+        "click_date",
+        "clicks",
+        "conversions",
+        (F.col("revenue") * 100).cast("long").alias("revenue_cents"),
+        (F.col("commission_paid") * 100).cast("long").alias("commission_cents"),
+        F.unix_millis(closes).alias("closes_ms"),
+        F.col("received_at").cast("timestamp").alias("arrival"),
+    ).withWatermark("arrival", arrival_disorder)
+    updates = rows.groupBy("partner_id", "click_date").applyInPandasWithState(
+        _update_day_totals, DAY_UPDATE_SCHEMA, DAY_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(f"{paths.root}/daily_updates", batch_id))
+
+    return _run(updates, handle, paths.checkpoint("daily_state"), available_now, mode="update")
+
+
+def daily_partner_revenue_from_updates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Daily totals per partner: the latest update written for each day."""
+    schema = StructType(list(DAY_UPDATE_SCHEMA.fields) + [StructField("batch_id", IntegerType(), True)])
+    updates = spark.read.schema(schema).parquet(f"{paths.root}/daily_updates")
+    latest = updates.groupBy("partner_id", "click_date").agg(
+        F.max_by(F.struct(*[f.name for f in DAY_STATE_SCHEMA.fields]), "batch_id").alias("t")
+    )
+    return latest.select(
+        "partner_id",
+        "click_date",
+        F.col("t.n_rows").alias("n_rows"),
+        F.col("t.clicks").alias("clicks"),
+        F.col("t.conversions").alias("conversions"),
+        (F.col("t.revenue_cents").cast("decimal(22,0)") / 100).cast(MONEY_SUM).alias("revenue"),
+        (F.col("t.commission_cents").cast("decimal(22,0)") / 100).cast(MONEY_SUM).alias("commission_paid"),
+    )

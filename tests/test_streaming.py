@@ -96,3 +96,17 @@ def test_daily_revenue_drops_late_rows(spark, landing):
     march_4 = days[("PTR0000001", dt.date(2025, 3, 4))]
     assert march_4.n_rows == 2 and str(march_4.revenue) == "550.00"
     assert days[("PTR0000002", dt.date(2025, 3, 4))].n_rows == 2
+
+
+def test_stateful_daily_revenue_matches_partial_sums(spark, landing):
+    arrivals, paths = landing
+    frames = _deliveries(spark)
+    _deliver(frames[0], arrivals, 0)
+    FS.run_to_end(FS.start_daily_partner_revenue_stateful(spark, arrivals, paths, files_per_batch=1))
+    _deliver(frames[1], arrivals, 1)
+    _deliver(frames[2], arrivals, 2)
+    FS.run_to_end(FS.start_daily_partner_revenue_stateful(spark, arrivals, paths, files_per_batch=1))
+    got = sorted(tuple(r) for r in FS.daily_partner_revenue_from_updates(spark, paths).collect())
+    clean = FS.on_time(C.clean_rows(C.validate_rows(_all(spark, frames))))
+    expected = sorted(tuple(r) for r in FS.daily_partner_totals(clean).collect())
+    assert got == expected
