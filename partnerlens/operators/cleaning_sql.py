@@ -11,7 +11,6 @@ from partnerlens.operators.sql_text import ratio_half_up
 from partnerlens.schemas import FEED_COLUMNS, NULL_TOKENS
 
 TOKENS = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS) + ")"
-FEED_LIST = ", ".join(FEED_COLUMNS)
 
 
 def _nt(c: str) -> str:
