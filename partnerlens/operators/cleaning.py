@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from partnerlens.functions.cleaning import (
@@ -94,13 +94,16 @@ def fill_unknown(
     return raw.select("row_id", *[fill_label(c, tokens).alias(c) for c in columns])
 
 
-def validate_rows(raw: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+def validate_rows(
+    raw: DataFrame, tokens: Sequence[str] = NULL_TOKENS, observation: Observation | None = None
+) -> DataFrame:
     """The landed rows with their standardized values and the list of failed rules.
 
     Adds ``reasons`` (ARRAY<STRING>, in rule order, empty for a clean row) and
     one ``std_*`` column per standardized value. The raw columns are untouched,
     so the same DataFrame feeds both :func:`clean_rows` and
-    :func:`quarantine_rows`.
+    :func:`quarantine_rows`. Pass an ``Observation`` to read the numbers of
+    validated and clean rows after the first action, without another pass.
     """
     # Texts are prepared in one projection and parsed in the next, so each
     # regular-expression clean-up runs once per value, not once per use.
@@ -140,7 +143,7 @@ def validate_rows(raw: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFr
     # It also stops the optimizer from pushing a later filter on ``reasons``
     # below this projection, which would parse every value twice.
     return typed.withColumn("reasons", reasons).observe(
-        f"feed_validation_{uuid.uuid4().hex[:8]}",
+        observation or f"feed_validation_{uuid.uuid4().hex[:8]}",
         F.count(F.lit(1)).alias("validated_rows"),
         F.count_if(F.size("reasons") == 0).alias("clean_rows"),
     )

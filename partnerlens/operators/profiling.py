@@ -19,6 +19,15 @@ from partnerlens.schemas import FEED_COLUMNS, NULL_TOKENS
 LATE_AFTER_DAYS = 8
 
 
+def rate_half_up(part: int, whole: int, places: int) -> float | None:
+    """100 * part / whole rounded half away from zero, for counts already on the driver."""
+    if not whole:
+        return None
+    scaled = abs(part) * 100 * 10**places * 2 + abs(whole)
+    q = scaled // (2 * abs(whole))
+    return (-q if (part < 0) != (whole < 0) else q) / 10**places
+
+
 def load_summary(validated: DataFrame) -> DataFrame:
     """One row: raw, clean and quarantined rows, distinct partners and campaigns, quarantine rate.
 

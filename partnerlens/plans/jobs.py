@@ -11,7 +11,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens.operators import cleaning as C
@@ -88,7 +88,10 @@ def feed_load(
     }
     raw_rows = land_feed(raw, paths["landing"])
 
-    C.compact_validated(C.validate_rows(raw)).write.mode("overwrite").parquet(paths["validated"])
+    counted = Observation("feed_validation")
+    C.compact_validated(C.validate_rows(raw, observation=counted)).write.mode("overwrite").parquet(
+        paths["validated"]
+    )
     validated = spark.read.parquet(paths["validated"])
 
     clean = C.clean_rows(validated)
@@ -106,9 +109,19 @@ def feed_load(
     warehouse.table_full_refresh(S.fact_performance(clean, campaigns, loaded_at), paths["fact_performance"])
     warehouse.quarantine_append(C.quarantine_rows(validated), paths["quarantine"], loaded_at)
 
-    summary = P.load_summary(validated).first().asDict()
-    if summary["raw_rows"] != raw_rows:
-        raise RuntimeError(f"landed {raw_rows} rows but validated {summary['raw_rows']}")
+    metrics = counted.get
+    validated_rows, clean_count = int(metrics["validated_rows"]), int(metrics["clean_rows"])
+    if validated_rows != raw_rows:
+        raise RuntimeError(f"landed {raw_rows} rows but validated {validated_rows}")
+    quarantined = validated_rows - clean_count
+    summary = {
+        "raw_rows": validated_rows,
+        "clean_rows": clean_count,
+        "quarantined_rows": quarantined,
+        "unique_partners": partners.count(),
+        "unique_campaigns": campaigns.count(),
+        "quarantine_rate_pct": P.rate_half_up(quarantined, validated_rows, 1),
+    }
     log.info("load summary: %s", summary)
     return LoadResult(paths=paths, summary=summary, integrity=integrity)
 
