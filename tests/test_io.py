@@ -165,3 +165,12 @@ def test_typed_scan_can_infer_types(spark, folder):
     types = dict(inferred.dtypes)
     assert types["click_date"] == "date" and types["clicks"] in ("int", "bigint")
     assert inferred.count() == 4
+
+
+def test_command_line_runs_a_job(spark, data_root, folder, capsys):
+    from partnerlens.__main__ import main
+
+    assert main(["summary", f"{data_root}/sf0.001", os.path.join(folder, "summary")]) == 0
+    out = capsys.readouterr().out
+    assert '"segments"' in out
+    assert any(f.endswith(".csv") for f in os.listdir(os.path.join(folder, "summary")))
