@@ -120,14 +120,20 @@ def check_unique_keys(tables: dict[str, DataFrame], rules=UNIQUE_RULES) -> DataF
 def check_foreign_keys(tables: dict[str, DataFrame], keys=FOREIGN_KEYS) -> DataFrame:
     """Fact rows whose partner or campaign key has no dimension row; NULL keys pass.
 
-    A left-anti join never multiplies rows, so duplicate dimension rows do not
+    The orphan keys are found first, from the fact's distinct keys (a hot
+    partner collapses to one row per task before the shuffle); only then
+    are the fact rows holding them picked out with a semi join against that
+    short key list, so the fact is never shuffled by a skewed key. Semi and
+    anti joins never multiply rows, so duplicate dimension rows do not
     repeat an orphan.
     """
     fact = tables["performance_fact"]
     parts = []
     for column, dim_name in keys:
         dim_keys = tables[dim_name].select(column).filter(F.col(column).isNotNull())
-        orphans = fact.filter(F.col(column).isNotNull()).join(dim_keys, column, "left_anti")
+        fact_keys = fact.select(column).filter(F.col(column).isNotNull()).distinct()
+        orphan_keys = fact_keys.join(dim_keys, column, "left_anti")
+        orphans = fact.join(orphan_keys, column, "left_semi")
         parts.append(
             orphans.select(
                 "source_row_id",
