@@ -23,12 +23,12 @@ from pyspark.sql import SparkSession
 
 from partnerlens.plans import jobs
 from partnerlens.sources import warehouse
-from partnerlens.sources.tables import read_table
+from partnerlens.sources.tables import read_table, spread_if_narrow
 
 
 def _run(command: str, spark: SparkSession, data_dir: str, target: str, loaded_at: dt.datetime) -> dict:
     if command == "load":
-        result = jobs.feed_load(read_table(spark, data_dir, "feed_raw"), target, loaded_at)
+        result = jobs.feed_load(spread_if_narrow(read_table(spark, data_dir, "feed_raw")), target, loaded_at)
         return {"paths": result.paths, "summary": result.summary}
     tables = {
         name: read_table(spark, data_dir, name)

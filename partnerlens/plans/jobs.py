@@ -24,7 +24,7 @@ from partnerlens.operators import star as S
 from partnerlens.schemas import FEED_COLUMNS, LANDING_SCHEMA, PERFORMANCE_FACT_SCHEMA, STAR_FACT_SCHEMA
 from partnerlens.sources import files, warehouse
 from partnerlens.sources.storage import new_location, shared_root
-from partnerlens.sources.tables import read_table
+from partnerlens.sources.tables import read_table, spread_if_narrow
 
 log = logging.getLogger(__name__)
 
@@ -132,7 +132,7 @@ def read_loaded_fact(spark: SparkSession, result: LoadResult) -> DataFrame:
 
 def feed_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed of ``data_dir`` into a fresh star; returns the fact as written."""
-    result = feed_load(read_table(spark, data_dir, "feed_raw"), new_location(spark, "feed-load"))
+    result = feed_load(spread_if_narrow(read_table(spark, data_dir, "feed_raw")), new_location(spark, "feed-load"))
     return read_loaded_fact(spark, result)
 
 
