@@ -23,7 +23,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from partnerlens.operators import cleaning as C
 from partnerlens.operators import star as S
@@ -230,55 +239,75 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-# Running totals kept per partner and click day while the day's lateness
-# window is open; money is held as whole cents so sums stay exact.
-DAY_STATE_SCHEMA = StructType(
-    [
-        StructField("n_rows", LongType(), False),
-        StructField("clicks", LongType(), False),
-        StructField("conversions", LongType(), False),
-        StructField("revenue_cents", LongType(), False),
-        StructField("commission_cents", LongType(), False),
-    ]
+# Per partner, the running totals of its click days whose lateness window is
+# still open, held as parallel arrays; money is in whole cents so sums stay exact.
+_DAY_MEASURES = ("n_rows", "clicks", "conversions", "revenue_cents", "commission_cents")
+
+OPEN_DAYS_STATE_SCHEMA = StructType(
+    [StructField("day", ArrayType(IntegerType()), False)]
+    + [StructField(m, ArrayType(LongType()), False) for m in _DAY_MEASURES]
+    + [StructField("closes_ms", ArrayType(LongType()), False)]
 )
 
 DAY_UPDATE_SCHEMA = StructType(
     [
         StructField("partner_id", StringType(), True),
         StructField("click_date", DateType(), True),
-        *DAY_STATE_SCHEMA.fields,
+        *[StructField(m, LongType(), False) for m in _DAY_MEASURES],
     ]
 )
 
 
-def _update_day_totals(key, batches, state):
-    """Add a batch of one partner-day's on-time rows to its running totals.
+def _update_open_days(key, batches, state):
+    """Fold a batch of one partner's on-time rows into its open click days.
 
-    Emits the updated totals; when the arrival watermark passes the end of
-    the day's lateness window the state times out and is dropped, since no
-    on-time row for that day can arrive any more.
+    Emits the updated totals of the days the batch touched. Days whose
+    lateness window has closed (the arrival watermark has passed it) can no
+    longer change and are dropped from the state; the partner's state times
+    out at the earliest closing of its remaining days.
     """
+    import datetime as dt
+
     import pandas as pd
 
-    if state.hasTimedOut:
+    columns = ["day", *_DAY_MEASURES, "closes_ms"]
+    if state.exists:
+        open_days = pd.DataFrame(dict(zip(columns, state.get))).set_index("day")
+    else:
+        open_days = pd.DataFrame(columns=columns).set_index("day")
+    watermark = state.getCurrentWatermarkMs()
+    emitted = None
+    if not state.hasTimedOut:
+        rows = pd.concat(list(batches), ignore_index=True)
+        batch = rows.groupby("day").agg(
+            n_rows=("closes_ms", "size"),
+            clicks=("clicks", "sum"),
+            conversions=("conversions", "sum"),
+            revenue_cents=("revenue_cents", "sum"),
+            commission_cents=("commission_cents", "sum"),
+            closes_ms=("closes_ms", "first"),
+        )
+        sums = open_days[list(_DAY_MEASURES)].add(batch[list(_DAY_MEASURES)], fill_value=0)
+        closes = open_days["closes_ms"].combine_first(batch["closes_ms"])
+        open_days = sums.assign(closes_ms=closes).astype("int64")
+        touched = open_days.loc[batch.index].reset_index()
+        epoch = dt.date(1970, 1, 1)
+        emitted = pd.DataFrame(
+            {
+                "partner_id": key[0],
+                "click_date": [epoch + dt.timedelta(days=int(d)) for d in touched["day"]],
+                **{m: touched[m].astype("int64") for m in _DAY_MEASURES},
+            }
+        )
+    open_days = open_days[open_days["closes_ms"] > watermark]
+    if open_days.empty:
         state.remove()
-        return
-    totals = list(state.get) if state.exists else [0, 0, 0, 0, 0]
-    closes_ms = None
-    for pdf in batches:
-        totals[0] += len(pdf)
-        totals[1] += int(pdf["clicks"].sum())
-        totals[2] += int(pdf["conversions"].sum())
-        totals[3] += int(pdf["revenue_cents"].sum())
-        totals[4] += int(pdf["commission_cents"].sum())
-        closes_ms = int(pdf["closes_ms"].iloc[0])
-    state.update(tuple(totals))
-    state.setTimeoutTimestamp(max(closes_ms, state.getCurrentWatermarkMs() + 1))
-    partner_id, click_date = key
-    yield pd.DataFrame(
-        [[partner_id, click_date, *totals]],
-        columns=[f.name for f in DAY_UPDATE_SCHEMA.fields],
-    )
+    else:
+        kept = open_days.reset_index()
+        state.update(tuple([int(v) for v in kept[c]] for c in columns))
+        state.setTimeoutTimestamp(max(int(kept["closes_ms"].min()), watermark + 1))
+    if emitted is not None:
+        yield emitted
 
 
 def start_daily_partner_revenue_stateful(
@@ -292,10 +321,12 @@ def start_daily_partner_revenue_stateful(
 ) -> StreamingQuery:
     """Daily revenue per partner with bounded streaming state.
 
-    On-time clean rows are grouped by (partner, click day) in
-    ``applyInPandasWithState``. A watermark on arrival time, allowing
-    ``arrival_disorder`` between files, times each day out once its lateness
-    window has closed, so the state holds only days that can still change.
+    On-time clean rows are grouped by partner in ``applyInPandasWithState``;
+    each partner's state is the short table of its click days that can
+    still change. A watermark on arrival time, allowing ``arrival_disorder``
+    between files, retires a day once its lateness window has closed, so the
+    state stays bounded and each batch makes one Python call per partner it
+    touched, folding that partner's rows with one pandas group-by.
     Each micro-batch writes the updated totals of the days it touched into a
     folder named after its batch id; the latest update of a day is its total.
     Files must arrive in arrival-time order, give or take ``arrival_disorder``.
@@ -306,7 +337,7 @@ def start_daily_partner_revenue_stateful(
     closes = F.date_add("click_date", late_after_days).cast("timestamp_ntz").cast("timestamp")
     rows = clean.select(
         "partner_id",
-        "click_date",
+        F.datediff("click_date", F.lit("1970-01-01").cast("date")).alias("day"),
         "clicks",
         "conversions",
         (F.col("revenue") * 100).cast("long").alias("revenue_cents"),
@@ -314,8 +345,8 @@ def start_daily_partner_revenue_stateful(
         F.unix_millis(closes).alias("closes_ms"),
         F.col("received_at").cast("timestamp").alias("arrival"),
     ).withWatermark("arrival", arrival_disorder)
-    updates = rows.groupBy("partner_id", "click_date").applyInPandasWithState(
-        _update_day_totals, DAY_UPDATE_SCHEMA, DAY_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    updates = rows.groupBy("partner_id").applyInPandasWithState(
+        _update_open_days, DAY_UPDATE_SCHEMA, OPEN_DAYS_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -329,7 +360,7 @@ def daily_partner_revenue_from_updates(spark: SparkSession, paths: StreamPaths)
     schema = StructType(list(DAY_UPDATE_SCHEMA.fields) + [StructField("batch_id", IntegerType(), True)])
     updates = spark.read.schema(schema).parquet(f"{paths.root}/daily_updates")
     latest = updates.groupBy("partner_id", "click_date").agg(
-        F.max_by(F.struct(*[f.name for f in DAY_STATE_SCHEMA.fields]), "batch_id").alias("t")
+        F.max_by(F.struct(*_DAY_MEASURES), "batch_id").alias("t")
     )
     return latest.select(
         "partner_id",
