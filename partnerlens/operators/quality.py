@@ -226,6 +226,22 @@ def quarantine_rule_counts(quarantine: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_trend(quarantine: DataFrame) -> DataFrame:
+    """Rejected rows per load month and single rule, to see whether a failure grows or was fixed.
+
+    A row with several reasons counts once for each; reruns count each time.
+    """
+    single = quarantine.select(
+        F.trunc("quarantined_at", "month").alias("load_month"),
+        F.explode(F.array_distinct(F.split("quarantine_reason", REASON_SEPARATOR, -1))).alias("reason"),
+    )
+    return (
+        single.groupBy("load_month", "reason")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .orderBy("load_month", F.col("n_rows").desc(), "reason")
+    )
+
+
 def duplicate_fact_rows(fact: DataFrame) -> DataFrame:
     """Groups of fact rows equal in every column but source_row_id (NULL equals NULL).
 

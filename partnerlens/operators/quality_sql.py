@@ -68,3 +68,10 @@ COMMISSION_OVER_REVENUE_SQL = """
 SELECT source_row_id, partner_id, click_date, revenue, commission_paid,
     CAST(commission_paid - revenue AS DECIMAL(13,2)) AS excess
 FROM performance_fact WHERE commission_paid > revenue"""
+
+QUARANTINE_TREND_SQL = """
+SELECT load_month, reason, COUNT(*) AS n_rows
+FROM (SELECT CAST(date_trunc('month', quarantined_at) AS DATE) AS load_month,
+             unnest(list_distinct(string_split(quarantine_reason, '; '))) AS reason
+      FROM quarantine_log)
+GROUP BY 1, 2 ORDER BY load_month, n_rows DESC, reason"""

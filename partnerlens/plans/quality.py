@@ -50,3 +50,8 @@ def duplicate_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def commission_over_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows paying more commission than revenue."""
     return Q.commission_over_revenue(read_table(spark, data_dir, "performance_fact"))
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per load month and single rule."""
+    return Q.quarantine_trend(read_table(spark, data_dir, "quarantine_log"))

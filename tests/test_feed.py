@@ -35,6 +35,7 @@ FEED_CASES = [
     (quality.star_integrity_report, quality_sql.STAR_INTEGRITY_REPORT_SQL),
     (quality.quarantine_report, quality_sql.QUARANTINE_REPORT_SQL),
     (quality.quarantine_rule_counts, quality_sql.QUARANTINE_RULE_COUNTS_SQL),
+    (quality.quarantine_trend, quality_sql.QUARANTINE_TREND_SQL),
     (quality.duplicate_fact_rows, quality_sql.DUPLICATE_FACT_ROWS_SQL),
     (quality.commission_over_revenue, quality_sql.COMMISSION_OVER_REVENUE_SQL),
 ]
