@@ -20,7 +20,7 @@ LATE_AFTER_DAYS = 8
 
 
 def rate_half_up(part: int, whole: int, places: int) -> float | None:
-    """100 * part / whole rounded half away from zero, for counts already on the driver."""
+    """100 * part / whole rounded half away from zero, for counts already on Spark's driver."""
     if not whole:
         return None
     scaled = abs(part) * 100 * 10**places * 2 + abs(whole)

@@ -193,7 +193,7 @@ class IntegrityError(RuntimeError):
 def assert_no_blocking_violations(report: DataFrame, blocking: Sequence[tuple[str, str, str]]) -> None:
     """Refuse to go on when any of the ``blocking`` (table, column, rule) has violations.
 
-    Only the scorecard's few rows reach the driver.
+    Only the scorecard's few rows reach Spark's driver.
     """
     if not blocking:
         return
