@@ -262,6 +262,33 @@ def duplicate_fact_rows(fact: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_fact_members(fact: DataFrame) -> DataFrame:
+    """One row per fact row that repeats another in every column but its id.
+
+    The bounded form of :func:`duplicate_fact_rows`: group sizes and first
+    ids come from a partially aggregated group-by, and the members are found
+    by a null-safe join on the value columns, so no group's ids are ever
+    collected into one row, however many copies a group holds.
+    """
+    values = [f.name for f in PERFORMANCE_FACT_SCHEMA.fields if f.name != "source_row_id"]
+    groups = (
+        fact.groupBy(*values)
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("source_row_id").alias("first_source_row_id"))
+        .filter(F.col("n_rows") >= 2)
+    )
+    g = groups.alias("g")
+    f = fact.alias("f")
+    condition = None
+    for c in values:
+        same = F.col(f"f.{c}").eqNullSafe(F.col(f"g.{c}"))
+        condition = same if condition is None else condition & same
+    return f.join(g, condition, "inner").select(
+        F.col("g.first_source_row_id").alias("first_source_row_id"),
+        F.col("f.source_row_id").alias("source_row_id"),
+        F.col("g.n_rows").alias("n_rows"),
+    )
+
+
 def commission_over_revenue(fact: DataFrame) -> DataFrame:
     """Fact rows that paid more commission than their revenue, with the excess."""
     return fact.filter(F.col("commission_paid") > F.col("revenue")).select(

@@ -75,3 +75,19 @@ FROM (SELECT CAST(date_trunc('month', quarantined_at) AS DATE) AS load_month,
              unnest(list_distinct(string_split(quarantine_reason, '; '))) AS reason
       FROM quarantine_log)
 GROUP BY 1, 2 ORDER BY load_month, n_rows DESC, reason"""
+
+DUPLICATE_FACT_MEMBERS_SQL = """
+WITH groups AS (
+    SELECT partner_id, campaign_id, click_date, clicks, conversions, revenue, commission_paid, device_type, region,
+        COUNT(*) AS n_rows, min(source_row_id) AS first_source_row_id
+    FROM performance_fact
+    GROUP BY partner_id, campaign_id, click_date, clicks, conversions, revenue, commission_paid, device_type, region
+    HAVING COUNT(*) >= 2
+)
+SELECT g.first_source_row_id, f.source_row_id, g.n_rows
+FROM performance_fact f JOIN groups g
+  ON f.partner_id IS NOT DISTINCT FROM g.partner_id AND f.campaign_id IS NOT DISTINCT FROM g.campaign_id
+ AND f.click_date IS NOT DISTINCT FROM g.click_date AND f.clicks IS NOT DISTINCT FROM g.clicks
+ AND f.conversions IS NOT DISTINCT FROM g.conversions AND f.revenue IS NOT DISTINCT FROM g.revenue
+ AND f.commission_paid IS NOT DISTINCT FROM g.commission_paid AND f.device_type IS NOT DISTINCT FROM g.device_type
+ AND f.region IS NOT DISTINCT FROM g.region"""

@@ -55,3 +55,8 @@ def commission_over_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows per load month and single rule."""
     return Q.quarantine_trend(read_table(spark, data_dir, "quarantine_log"))
+
+
+def duplicate_fact_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row that repeats another, with its group's first id and size."""
+    return Q.duplicate_fact_members(read_table(spark, data_dir, "performance_fact"))

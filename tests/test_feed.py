@@ -37,6 +37,7 @@ FEED_CASES = [
     (quality.quarantine_rule_counts, quality_sql.QUARANTINE_RULE_COUNTS_SQL),
     (quality.quarantine_trend, quality_sql.QUARANTINE_TREND_SQL),
     (quality.duplicate_fact_rows, quality_sql.DUPLICATE_FACT_ROWS_SQL),
+    (quality.duplicate_fact_members, quality_sql.DUPLICATE_FACT_MEMBERS_SQL),
     (quality.commission_over_revenue, quality_sql.COMMISSION_OVER_REVENUE_SQL),
 ]
 
