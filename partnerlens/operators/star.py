@@ -30,8 +30,11 @@ FACT_ORDER_TIEBREAK = (
     "region",
 )
 
-# Target rows per numbering bucket of the fact; each bucket is sorted by one task.
+# Target rows per numbering bucket of the fact; each bucket is sorted by one
+# task. The bucket count is capped, which bounds the split points and the
+# broadcast offsets; past the cap buckets simply grow.
 ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 20_000
 
 
 def _latest(columns: Sequence[str], order: Sequence[str]) -> F.Column:
@@ -64,34 +67,54 @@ def dim_campaign(clean: DataFrame) -> DataFrame:
     return names.select(number.cast("int").alias("campaign_id"), "campaign_name")
 
 
+def _bucket_splits(df: DataFrame, key: str, rows_per_bucket: int, max_buckets: int) -> list[float]:
+    """Split points that cut ``key`` into buckets of about ``rows_per_bucket`` rows.
+
+    The points are approximate quantiles of the key, so buckets stay even
+    however the key values are spread (gaps, clusters, a few far outliers).
+    Only the split points reach Spark's driver: at most ``max_buckets`` numbers.
+    """
+    rows = df.count()
+    buckets = max(1, min(max_buckets, -(-rows // rows_per_bucket)))
+    if buckets == 1:
+        return [float("-inf"), float("inf")]
+    probabilities = [i / buckets for i in range(1, buckets)]
+    quantiles = df.select(
+        F.percentile_approx(F.col(key).cast("double"), probabilities, 10 * buckets).alias("q")
+    ).first()["q"]
+    return [float("-inf"), *sorted(set(quantiles)), float("inf")]
+
+
 def with_sequence(
     df: DataFrame,
     key: str,
     tiebreak: Sequence[str],
     id_column: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Number the rows 1..N with no gaps in ascending order of (key, *tiebreak).
 
-    ``key`` must be a non-NULL integer column. Rows are cut into buckets of
-    consecutive key ranges sized for about ``rows_per_bucket`` rows, numbered
-    inside each bucket by a partitioned window, and shifted by the row count
-    of all earlier buckets. The bucket-count table has at most
-    N / rows_per_bucket + 1 rows, which bounds what is broadcast.
+    ``key`` must be a non-NULL integer column (below 2**53 in magnitude).
+    Rows are cut into buckets of consecutive key ranges at approximate
+    quantiles of the key, numbered inside each bucket by a partitioned
+    window, and shifted by the row count of all earlier buckets. Rows with
+    equal keys always share a bucket, so the order is exact. The bucket-count
+    table has at most ``max_buckets`` rows, which bounds what is broadcast.
     """
+    from pyspark.ml.feature import Bucketizer
+
     k = F.col(key)
-    stats = df.agg(F.min(k).alias("_lo"), F.max(k).alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    width = F.greatest(
-        F.lit(1).cast("decimal(38,0)"),
-        F.ceil(
-            (F.col("_hi").cast("decimal(38,0)") - F.col("_lo") + 1)
-            * F.lit(rows_per_bucket)
-            / F.greatest(F.col("_n"), F.lit(1))
-        ).cast("decimal(38,0)"),
-    )
-    bounds = stats.select("_lo", width.alias("_width"))
-    bucket = F.expr(f"CAST(({key} - _lo) div _width AS BIGINT)")
-    bucketed = df.crossJoin(F.broadcast(bounds)).withColumn("_bucket", bucket).drop("_lo", "_width")
+    splits = _bucket_splits(df, key, rows_per_bucket, max_buckets)
+    if len(splits) > 2:
+        bucketed = (
+            Bucketizer(splits=splits, inputCol="_key_value", outputCol="_bucket")
+            .transform(df.withColumn("_key_value", k.cast("double")))
+            .withColumn("_bucket", F.col("_bucket").cast("int"))
+            .drop("_key_value")
+        )
+    else:
+        bucketed = df.withColumn("_bucket", F.lit(0))
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(k, *[F.col(c) for c in tiebreak]))
     numbered = bucketed.withColumn("_local", local)
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))

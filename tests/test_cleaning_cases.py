@@ -125,3 +125,15 @@ def test_sequence_ids_across_many_buckets(spark):
     by_n = sorted(numbered, key=lambda r: r.n)
     assert [r.n for r in by_n] == list(range(1, 5001))
     assert [(r.k, r.v) for r in by_n] == sorted((r.k, r.v) for r in numbered)
+
+
+def test_sequence_ids_with_clustered_keys(spark):
+    # Most keys are small; a few sit far away, as when two id ranges are mixed.
+    small = spark.range(0, 3000).selectExpr("id AS k", "id AS v")
+    far = spark.range(0, 5).selectExpr("5000000000 + id * 1000000 AS k", "id AS v")
+    ties = spark.range(0, 50).selectExpr("CAST(1500 AS BIGINT) AS k", "id + 100000 AS v")
+    df = small.unionByName(far).unionByName(ties)
+    numbered = S.with_sequence(df, "k", ["v"], "n", rows_per_bucket=100).collect()
+    by_n = sorted(numbered, key=lambda r: r.n)
+    assert [r.n for r in by_n] == list(range(1, len(numbered) + 1))
+    assert [(r.k, r.v) for r in by_n] == sorted((r.k, r.v) for r in numbered)
