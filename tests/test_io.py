@@ -13,6 +13,7 @@ from partnerlens.operators import quality as Q
 from partnerlens.plans import jobs
 from partnerlens.schemas import PERFORMANCE_FACT_SCHEMA
 from partnerlens.sources import files, warehouse
+from partnerlens.sources.tables import read_table
 from tests.feed_rows import feed_frame, feed_row
 
 
@@ -174,3 +175,18 @@ def test_command_line_runs_a_job(spark, data_root, folder, capsys):
     out = capsys.readouterr().out
     assert '"segments"' in out
     assert any(f.endswith(".csv") for f in os.listdir(os.path.join(folder, "summary")))
+
+
+def test_clustered_files_are_sorted_by_partner(spark, data_root, folder):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    fact = read_table(spark, f"{data_root}/sf0.01", "performance_fact")
+    path = os.path.join(folder, "clustered")
+    warehouse.partitioned_clustered_write(fact, path, "month")
+    files_written = glob.glob(os.path.join(path, "click_month=*", "*.parquet"))
+    assert len(files_written) >= 24
+    for name in files_written:
+        partners = pq.read_table(name, columns=["partner_id"]).column("partner_id").to_pylist()
+        assert partners == sorted(partners, key=lambda p: (p is not None, p))
