@@ -17,12 +17,20 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) take the setting.
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/_partnerlens_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
+    else:
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
