@@ -258,56 +258,66 @@ DAY_UPDATE_SCHEMA = StructType(
 )
 
 
-def _update_open_days(key, batches, state):
-    """Fold a batch of one partner's on-time rows into its open click days.
+def _open_days_updater():
+    """The state function of the daily revenue stream.
 
-    Emits the updated totals of the days the batch touched. Days whose
-    lateness window has closed (the arrival watermark has passed it) can no
-    longer change and are dropped from the state; the partner's state times
-    out at the earliest closing of its remaining days.
+    It is built inside this factory so that Spark ships it to the Python
+    workers by value: they need not import this package.
     """
-    import datetime as dt
-
-    import pandas as pd
-
-    columns = ["day", *_DAY_MEASURES, "closes_ms"]
-    if state.exists:
-        open_days = pd.DataFrame(dict(zip(columns, state.get))).set_index("day")
-    else:
-        open_days = pd.DataFrame(columns=columns).set_index("day")
-    watermark = state.getCurrentWatermarkMs()
-    emitted = None
-    if not state.hasTimedOut:
-        rows = pd.concat(list(batches), ignore_index=True)
-        batch = rows.groupby("day").agg(
-            n_rows=("closes_ms", "size"),
-            clicks=("clicks", "sum"),
-            conversions=("conversions", "sum"),
-            revenue_cents=("revenue_cents", "sum"),
-            commission_cents=("commission_cents", "sum"),
-            closes_ms=("closes_ms", "first"),
-        )
-        sums = open_days[list(_DAY_MEASURES)].add(batch[list(_DAY_MEASURES)], fill_value=0)
-        closes = open_days["closes_ms"].combine_first(batch["closes_ms"])
-        open_days = sums.assign(closes_ms=closes).astype("int64")
-        touched = open_days.loc[batch.index].reset_index()
-        epoch = dt.date(1970, 1, 1)
-        emitted = pd.DataFrame(
-            {
-                "partner_id": key[0],
-                "click_date": [epoch + dt.timedelta(days=int(d)) for d in touched["day"]],
-                **{m: touched[m].astype("int64") for m in _DAY_MEASURES},
-            }
-        )
-    open_days = open_days[open_days["closes_ms"] > watermark]
-    if open_days.empty:
-        state.remove()
-    else:
-        kept = open_days.reset_index()
-        state.update(tuple([int(v) for v in kept[c]] for c in columns))
-        state.setTimeoutTimestamp(max(int(kept["closes_ms"].min()), watermark + 1))
-    if emitted is not None:
-        yield emitted
+    measures = _DAY_MEASURES
+
+    def _update_open_days(key, batches, state):
+        """Fold a batch of one partner's on-time rows into its open click days.
+
+        Emits the updated totals of the days the batch touched. Days whose
+        lateness window has closed (the arrival watermark has passed it) can no
+        longer change and are dropped from the state; the partner's state times
+        out at the earliest closing of its remaining days.
+        """
+        import datetime as dt
+
+        import pandas as pd
+
+        columns = ["day", *measures, "closes_ms"]
+        if state.exists:
+            open_days = pd.DataFrame(dict(zip(columns, state.get))).set_index("day")
+        else:
+            open_days = pd.DataFrame(columns=columns).set_index("day")
+        watermark = state.getCurrentWatermarkMs()
+        emitted = None
+        if not state.hasTimedOut:
+            rows = pd.concat(list(batches), ignore_index=True)
+            batch = rows.groupby("day").agg(
+                n_rows=("closes_ms", "size"),
+                clicks=("clicks", "sum"),
+                conversions=("conversions", "sum"),
+                revenue_cents=("revenue_cents", "sum"),
+                commission_cents=("commission_cents", "sum"),
+                closes_ms=("closes_ms", "first"),
+            )
+            sums = open_days[list(measures)].add(batch[list(measures)], fill_value=0)
+            closes = open_days["closes_ms"].combine_first(batch["closes_ms"])
+            open_days = sums.assign(closes_ms=closes).astype("int64")
+            touched = open_days.loc[batch.index].reset_index()
+            epoch = dt.date(1970, 1, 1)
+            emitted = pd.DataFrame(
+                {
+                    "partner_id": key[0],
+                    "click_date": [epoch + dt.timedelta(days=int(d)) for d in touched["day"]],
+                    **{m: touched[m].astype("int64") for m in measures},
+                }
+            )
+        open_days = open_days[open_days["closes_ms"] > watermark]
+        if open_days.empty:
+            state.remove()
+        else:
+            kept = open_days.reset_index()
+            state.update(tuple([int(v) for v in kept[c]] for c in columns))
+            state.setTimeoutTimestamp(max(int(kept["closes_ms"].min()), watermark + 1))
+        if emitted is not None:
+            yield emitted
+
+    return _update_open_days
 
 
 def start_daily_partner_revenue_stateful(
@@ -346,7 +356,7 @@ def start_daily_partner_revenue_stateful(
         F.col("received_at").cast("timestamp").alias("arrival"),
     ).withWatermark("arrival", arrival_disorder)
     updates = rows.groupBy("partner_id").applyInPandasWithState(
-        _update_open_days, DAY_UPDATE_SCHEMA, OPEN_DAYS_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+        _open_days_updater(), DAY_UPDATE_SCHEMA, OPEN_DAYS_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
