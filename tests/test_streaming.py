@@ -110,3 +110,20 @@ def test_stateful_daily_revenue_matches_partial_sums(spark, landing):
     clean = FS.on_time(C.clean_rows(C.validate_rows(_all(spark, frames))))
     expected = sorted(tuple(r) for r in FS.daily_partner_totals(clean).collect())
     assert got == expected
+
+
+def test_state_function_ships_without_the_package(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    blob = tmp_path / "fn.pkl"
+    blob.write_bytes(cloudpickle.dumps(FS._open_days_updater()))
+    code = (
+        "import sys; from pyspark import cloudpickle; "
+        f"fn = cloudpickle.loads(open({str(blob)!r}, 'rb').read()); "
+        "assert 'partnerlens' not in sys.modules; print(fn.__name__)"
+    )
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, capture_output=True, text=True, check=True)
+    assert done.stdout.strip() == "_update_open_days"
