@@ -328,6 +328,7 @@ def start_daily_partner_revenue_stateful(
     available_now: bool = True,
     late_after_days: int = LATE_AFTER_DAYS,
     arrival_disorder: str = "1 hour",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Daily revenue per partner with bounded streaming state.
 
@@ -340,6 +341,10 @@ def start_daily_partner_revenue_stateful(
     Each micro-batch writes the updated totals of the days it touched into a
     folder named after its batch id; the latest update of a day is its total.
     Files must arrive in arrival-time order, give or take ``arrival_disorder``.
+
+    ``state_partitions`` sets how many partitions hold the state; it is fixed
+    when the stream first starts and kept in its checkpoint. By default the
+    session's shuffle partitions are used; size it to the number of partners.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -362,7 +367,14 @@ def start_daily_partner_revenue_stateful(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(f"{paths.root}/daily_updates", batch_id))
 
-    return _run(updates, handle, paths.checkpoint("daily_state"), available_now, mode="update")
+    if state_partitions is None:
+        return _run(updates, handle, paths.checkpoint("daily_state"), available_now, mode="update")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _run(updates, handle, paths.checkpoint("daily_state"), available_now, mode="update")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def daily_partner_revenue_from_updates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
