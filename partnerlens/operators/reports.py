@@ -7,7 +7,7 @@ collapsed by map-side partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.functions.numeric import exact, ratio_half_up
@@ -232,3 +232,40 @@ def campaign_monthly_trend(fact: DataFrame, campaign_dim: DataFrame) -> DataFram
             "conversion_rate_pct"
         ),
     ).orderBy("campaign_name", "month")
+
+
+def commission_rate_drift(fact: DataFrame, trailing_months: int = 3) -> DataFrame:
+    """Each partner's monthly commission rate against its trailing months' rate.
+
+    Per partner and observed month: revenue, commission, the month's rate
+    (commission as a percentage of revenue) and the rate over the partner's
+    previous ``trailing_months`` observed months, both rounded half up to 2
+    places; drift_pct_points is their difference. A jump flags changed
+    commission terms or overpayment. The window holds one partner's months,
+    never fact rows.
+    """
+    months = fact.groupBy("partner_id", F.trunc("click_date", "month").alias("month")).agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
+        F.sum("commission_paid").cast(MONEY_SUM).alias("total_commission"),
+    )
+    before = Window.partitionBy("partner_id").orderBy("month").rowsBetween(-trailing_months, -1)
+    with_trailing = months.withColumns(
+        {
+            "trailing_revenue": F.sum("total_revenue").over(before),
+            "trailing_commission": F.sum("total_commission").over(before),
+        }
+    )
+    rate = ratio_half_up("total_commission * 100", "total_revenue", 2)
+    trailing = ratio_half_up("trailing_commission * 100", "trailing_revenue", 2)
+    return (
+        with_trailing.select(
+            "partner_id",
+            "month",
+            "total_revenue",
+            "total_commission",
+            rate.alias("commission_rate_pct"),
+            trailing.alias("trailing_rate_pct"),
+        )
+        .withColumn("drift_pct_points", F.bround(F.col("commission_rate_pct") - F.col("trailing_rate_pct"), 2))
+        .orderBy("partner_id", "month")
+    )

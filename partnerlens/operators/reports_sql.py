@@ -88,3 +88,24 @@ SELECT campaign_name, month, CAST(revenue AS DECIMAL(22,2)) AS total_revenue,
     CAST(clicks AS BIGINT) AS total_clicks, CAST(conversions AS BIGINT) AS total_conversions,
     {ratio_half_up('conversions * 100', 'clicks', 2)} AS conversion_rate_pct
 FROM cells ORDER BY campaign_name, month"""
+
+COMMISSION_RATE_DRIFT_SQL = f"""
+WITH months AS (
+    SELECT partner_id, {month_of('click_date')} AS month,
+        SUM(revenue) AS revenue, SUM(commission_paid) AS commission
+    FROM performance_fact GROUP BY 1, 2
+), with_trailing AS (
+    SELECT *,
+        SUM(revenue) OVER (PARTITION BY partner_id ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS t_revenue,
+        SUM(commission) OVER (PARTITION BY partner_id ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+            AS t_commission
+    FROM months
+), rates AS (
+    SELECT partner_id, month, CAST(revenue AS DECIMAL(22,2)) AS total_revenue,
+        CAST(commission AS DECIMAL(22,2)) AS total_commission,
+        {ratio_half_up(cents('commission') + ' * 100', cents('revenue'), 2)} AS commission_rate_pct,
+        {ratio_half_up(cents('t_commission') + ' * 100', cents('t_revenue'), 2)} AS trailing_rate_pct
+    FROM with_trailing
+)
+SELECT *, round_even(commission_rate_pct - trailing_rate_pct, 2) AS drift_pct_points
+FROM rates ORDER BY partner_id, month"""

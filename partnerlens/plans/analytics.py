@@ -130,3 +130,8 @@ def partner_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and conversion rate per campaign and month."""
     return R.campaign_monthly_trend(_fact(spark, data_dir), read_table(spark, data_dir, "campaign_dim"))
+
+
+def commission_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly commission rate per partner against its trailing three months."""
+    return R.commission_rate_drift(_fact(spark, data_dir))

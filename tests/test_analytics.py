@@ -25,6 +25,7 @@ CASES = [
     (analytics.effective_commission_rate, reports_sql.EFFECTIVE_COMMISSION_RATE_SQL, True),
     (analytics.partner_activity_gaps, reports_sql.PARTNER_ACTIVITY_GAPS_SQL, True),
     (analytics.campaign_monthly_trend, reports_sql.CAMPAIGN_MONTHLY_TREND_SQL, True),
+    (analytics.commission_rate_drift, reports_sql.COMMISSION_RATE_DRIFT_SQL, True),
 ]
 
 
