@@ -19,6 +19,8 @@ QUERIES = [
     analytics.retention_priority,
     analytics.revenue_quantiles_by_type,
     analytics.approx_distinct_partners_by_month,
+    analytics.commission_rate_drift,
+    analytics.partner_activity_gaps,
     feed.validate_rows,
     feed.clean_rows,
     feed.quarantine_rows,
