@@ -9,11 +9,11 @@ hashes. The steps:
    class looks only in the lists of its rarest values. Two similar sketches
    share so many values that these lists must hold both, while a passage that
    many otherwise different documents share is among the commonest values.
-3. Classes of one list are compared by the sketch of their union. First each
-   class only with the list's smallest ones, so that a list of many copies
-   gives as many pairs as classes; then, block by block, the classes that are
-   still in different components.
-4. The pairs left are confirmed on the full shingle sets.
+3. Each class is compared with the smallest classes of its lists, so that a
+   list of many copies gives no more pairs than classes. The sketch of their
+   union estimates the similarity, and the full shingle sets confirm it.
+4. Lists that still hold several components are compared block by block on the
+   full sets. A block returns only the links that join components.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ SKETCH = 32
 #: Sketch values that two documents at the threshold share at the very least (over four standard deviations).
 SHARED_AT_LEAST = 19
 #: Classes of one list that are compared in one piece.
-BLOCK = 2048
+BLOCK = 512
+#: Shingles that so many documents of a block share are counted pair by pair.
+FEW = 8
 _FACTORS = np.random.default_rng(11).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -130,35 +132,58 @@ def _confirm(percent: int) -> Callable:
     return run
 
 
-def _compare_block(similarity: float) -> Callable:
-    """Pairs of one block, of different components, whose sketches may reach the threshold."""
-    least = _maybe(similarity)
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of every two sets' common part."""
+    count = len(sets)
+    values, owner = np.concatenate(sets), np.repeat(np.arange(count), [len(x) for x in sets])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    firsts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
+    holders = np.diff(np.r_[firsts, len(values)])
+    held = np.repeat(holders, holders)
+    common = np.zeros(count * count, dtype=np.float32)
+    # Values of few sets: the pairs themselves. Values of many: products of membership tables.
+    few = np.flatnonzero((held > 1) & (held <= FEW))
+    for step in range(1, FEW):
+        pairs = few[few + step < len(values)]
+        pairs = pairs[values[pairs] == values[pairs + step]]
+        if not len(pairs):
+            break
+        common += np.bincount(owner[pairs] * count + owner[pairs + step], minlength=count * count)
+    common = common.reshape(count, count)
+    common += common.T
+    many = np.flatnonzero(held > FEW)
+    column = np.cumsum(np.r_[True, values[many][1:] != values[many][:-1]]) - 1 if len(many) else many
+    for start in range(0, int(column[-1]) + 1 if len(many) else 0, 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        table = np.zeros((count, 4096), dtype=np.float32)
+        table[owner[many[part]], column[part] - start] = 1
+        common += table @ table.T
+    return common
+
+
+def _link_block(percent: int) -> Callable:
+    """Links on the full sets between a block's documents; one for each two components that they join."""
 
     def run(rows: pa.Table) -> pa.Table:
         doc, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
-        size, side = rows["n_shingles"].to_numpy(), rows["side"].to_numpy()
-        found = [np.frombuffer(x, np.uint64) for x in rows["sketch"].to_pylist()]
-        values, owner = np.concatenate(found), np.repeat(np.arange(len(found)), [len(x) for x in found])
-        kept, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(counts > 1)
-        table = np.zeros((len(found), len(shared)), dtype=np.float32)
-        place = np.full(len(kept), -1)
-        place[shared] = np.arange(len(shared))
-        in_table = place[inverse] >= 0
-        table[owner[in_table], place[inverse][in_table]] = 1
-        mixed_block = bool(side.any())
-        low, high = (np.flatnonzero(side == 0), np.flatnonzero(side == 1)) if mixed_block else (np.arange(len(doc)),) * 2
         out: list[tuple[int, int]] = []
-        for start in range(0, len(low), 256):
-            part = low[start : start + 256]
-            common = table[part] @ table[high].T
-            near = (component[part][:, None] != component[high][None, :]) & (common >= 1)
-            near &= 100 * np.minimum(size[part][:, None], size[high][None, :]) >= 100 * similarity * np.maximum(size[part][:, None], size[high][None, :])
-            near &= common >= np.minimum(SHARED_AT_LEAST, similarity * np.minimum(size[part][:, None], size[high][None, :]))
-            for i, j in zip(*np.nonzero(near), strict=True):
-                x, y = part[i], high[j]
-                if (mixed_block or x < y) and estimated(found[x], found[y]) >= least:
-                    out.append((max(doc[x], doc[y]), min(doc[x], doc[y])))
+        if len(doc) > 1 and component.min() != component.max():
+            sets = [np.frombuffer(x.as_py(), np.uint64) for x in rows["shingles"]]
+            size = np.array([len(x) for x in sets])
+            common = _common(sets)
+            linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
+            linked &= component[:, None] > component[None, :]
+            parent = {int(x): int(x) for x in component}
+            for i, j in zip(*np.nonzero(linked), strict=True):
+                x, y = int(component[i]), int(component[j])
+                while parent[x] != x:
+                    x = parent[x]
+                while parent[y] != y:
+                    y = parent[y]
+                if x != y:
+                    parent[max(x, y)] = min(x, y)
+                    out.append((int(doc[i]), int(doc[j])))
         pairs = np.array(out, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -216,7 +241,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = _confirmed(docs, saved(first, "pairs"), width, percent)
     parts = connected_components(links)
 
-    second = saved(_confirmed(docs, saved(_other_pairs(lists, slim, parts, similarity), "pairs"), width, percent), "links")
+    second = saved(_other_links(docs, lists, parts, width, percent), "links")
     groups = connected_components(copies.unionByName(parts.toDF("a", "b")).unionByName(second))
     component = F.coalesce("component", "doc_id")
     return (
@@ -226,22 +251,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
+def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of the documents in ``wanted``; only their texts are shuffled."""
+    return saved(docs.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(_setter(width), "doc_id long, shingles binary"), "sets")
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs that the full shingle sets confirm. Only the texts of documents in pairs are shuffled."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_setter(width), "doc_id long, shingles binary"), "sets")
+    """The pairs that the full shingle sets confirm."""
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return both.mapInArrow(_confirm(percent), "a long, b long")
 
 
-def _other_pairs(lists: DataFrame, slim: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs from lists that still hold several components, found block by block."""
+def _other_links(docs: DataFrame, lists: DataFrame, parts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents of lists that still hold several components, found block by block."""
     members = lists.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    open_lists = members.groupBy("value").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_lists = open_lists.select("value", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
+    found = members.groupBy("value").agg(
+        F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members")
+    )
+    # Lists of the same documents would only repeat the work.
+    found = found.where("low != high").groupBy("rows", "members").agg(F.min("value").alias("value"))
+    found = found.select("value", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # Each row goes to the blocks (own, other) for every other: once as the first side, once as the second.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = members.join(open_lists, "value").withColumn("own", own).withColumn("other", other)
-    rows = rows.select("value", "doc_id", "n_shingles", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), (F.col("own") > F.col("other")).cast("int").alias("side"))
-    return rows.join(slim, "doc_id").groupBy("value", "x", "y").applyInArrow(_compare_block(similarity), "a long, b long").distinct()
+    # Each two parts of a list meet in one block; the parts of a list that fits one block are the same.
+    rows = saved(members.join(found, "value").withColumn("own", own), "members")
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or own != other")
+    rows = rows.select("value", "doc_id", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    sets = _sets(docs, rows.select("doc_id"), width)
+    return rows.join(sets, "doc_id").groupBy("value", "x", "y").applyInArrow(_link_block(percent), "a long, b long").distinct()
