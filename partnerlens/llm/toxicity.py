@@ -184,10 +184,11 @@ def _landmark_words(texts: list[str], toxic: np.ndarray) -> list[str]:
 
 
 def _without_copies(rows: list) -> list:
-    """One document of those whose long words have the same smallest hash: copies would make all their words stand out."""
+    """One document of those whose smallest hash of four words in a row is the same: copies would make all their words stand out."""
     firsts = {}
     for row in rows:
-        least = min((zlib.crc32(x.encode()) for x in row.text.lower().split() if len(x) > 7), default=-1 - row.doc_id)
+        words = row.text.lower().split()
+        least = min(zlib.crc32(" ".join(words[at : at + 4]).encode()) for at in range(max(1, len(words) - 3)))
         firsts.setdefault(least, row)
     return list(firsts.values())
 
