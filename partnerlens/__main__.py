@@ -23,12 +23,12 @@ from pyspark.sql import SparkSession
 
 from partnerlens.plans import jobs
 from partnerlens.sources import warehouse
-from partnerlens.sources.tables import read_table, spread_if_narrow
+from partnerlens.sources.tables import read_table
 
 
-def _run(command: str, spark: SparkSession, data_dir: str, target: str, loaded_at: dt.datetime) -> dict:
+def _run(command: str, spark: SparkSession, data_dir: str, target: str, loaded_at: dt.datetime, partitions: int | None = None) -> dict:
     if command == "load":
-        result = jobs.feed_load(spread_if_narrow(read_table(spark, data_dir, "feed_raw")), target, loaded_at)
+        result = jobs.feed_load(read_table(spark, data_dir, "feed_raw", partitions), target, loaded_at)
         return {"paths": result.paths, "summary": result.summary}
     tables = {
         name: read_table(spark, data_dir, name)
@@ -55,9 +55,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("target")
     parser.add_argument("--loaded-at", default=jobs.DEFAULT_LOAD_TIME.isoformat())
+    parser.add_argument("--partitions", type=int, help="deal the feed out to so many partitions before loading it")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"partnerlens-{args.command}").getOrCreate()
-    outcome = _run(args.command, spark, args.data_dir, args.target, dt.datetime.fromisoformat(args.loaded_at))
+    outcome = _run(args.command, spark, args.data_dir, args.target, dt.datetime.fromisoformat(args.loaded_at), args.partitions)
     print(json.dumps(outcome, default=str))
     return 0
 

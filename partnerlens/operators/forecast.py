@@ -147,9 +147,15 @@ def _forecast_rows(fits: DataFrame, keys: Sequence[str], horizon: int) -> DataFr
     )
 
 
-def moving_average_forecast(series: DataFrame, keys: Sequence[str], horizon: int = HORIZON) -> DataFrame:
-    """Flat mean of the last three observations (all, if fewer), for every series."""
-    fits = series_fits(number_series(series, keys), keys)
+# Errors this close are equal: money has two decimals, and the rest comes from floating-point sums.
+ROUNDING_NOISE = 1e-6
+
+
+def moving_average_forecast(
+    series: DataFrame, keys: Sequence[str], horizon: int = HORIZON, window: int = WINDOW
+) -> DataFrame:
+    """Flat mean of the last ``window`` observations (all, if fewer), for every series."""
+    fits = series_fits(number_series(series, keys), keys, window=window)
     return _forecast_rows(fits, keys, horizon).select(
         *keys, "step", "forecast_month", F.col("moving_avg_forecast").alias("forecast")
     )
@@ -179,8 +185,8 @@ def revenue_forecast(
     )
 
 
-def _holdout_fits(series: DataFrame, keys: Sequence[str], holdout: int) -> DataFrame:
-    fits = series_fits(number_series(series, keys), keys, ahead=holdout)
+def _holdout_fits(series: DataFrame, keys: Sequence[str], window: int, holdout: int) -> DataFrame:
+    fits = series_fits(number_series(series, keys), keys, window=window, ahead=holdout)
     return fits.filter(F.col("cutoff") == F.col("n_months") - holdout)
 
 
@@ -191,7 +197,7 @@ def backtest_mae(
 
     Only series with holdout + window + 1 observations are backtested.
     """
-    fits = _holdout_fits(series, keys, holdout).filter(F.col("n_months") >= holdout + window + 1)
+    fits = _holdout_fits(series, keys, window, holdout).filter(F.col("n_months") >= holdout + window + 1)
     methods = F.explode(
         F.array(
             F.struct(F.lit(MOVING_AVERAGE).alias("method"), F.col("moving_avg_error").alias("mae")),
@@ -219,14 +225,14 @@ def backtest_report(
     )
     enough = holdout + window + 1
     fits = (
-        series_fits(numbered, keys, ahead=holdout)
+        series_fits(numbered, keys, window=window, ahead=holdout)
         .filter((F.col("cutoff") == F.col("n_months") - holdout) & (F.col("n_months") >= enough))
         .select(*keys, "moving_avg_error", "linear_regression_error")
     )
     ma, lr = F.col("moving_avg_error"), F.col("linear_regression_error")
     better = (
         F.when(F.col("n_months") < enough, F.lit(INSUFFICIENT_HISTORY))
-        .when(ma < lr, F.lit(MOVING_AVERAGE))
+        .when(lr - ma > ROUNDING_NOISE, F.lit(MOVING_AVERAGE))
         .otherwise(F.lit(LINEAR_REGRESSION))
     )
     return lengths.join(fits, list(keys), "left").select(

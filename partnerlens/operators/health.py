@@ -14,6 +14,7 @@ per-partner result meets the partner dimension.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,9 +150,9 @@ def health_segment_counts(health: DataFrame) -> DataFrame:
 def health_scorecards(health: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """One row of dashboard tiles: total partners and the count in each segment.
 
-    ``types`` restricts the partners to those partner types (exact match).
+    ``types`` restricts the partners to those partner types (exact match); an empty list leaves none.
     """
-    kept = health if not types else health.filter(F.col("partner_type").isin(list(types)))
+    kept = health if types is None else health.filter(F.col("partner_type").isin(list(types)))
     seg = F.col("health_segment")
     return kept.agg(
         F.count(F.lit(1)).alias("total_partners"),
@@ -240,6 +241,8 @@ def reconcile_results(
         for f in left.schema.fields
         if f.name in columns and f.dataType.typeName() in ("decimal", "double", "float", "integer", "long", "short")
     }
+    whole = ("decimal", "integer", "long", "short")
+    exact = {c for c in numeric if all(df.schema[c].dataType.typeName() in whole for df in (left, right))}
     lhs = left.select(*key_list, *[F.col(c).alias(f"l_{c}") for c in columns], F.lit(True).alias("l_present"))
     rhs = right.select(*key_list, *[F.col(c).alias(f"r_{c}") for c in columns], F.lit(True).alias("r_present"))
     joined = lhs.join(rhs, key_list, "full_outer")
@@ -248,7 +251,9 @@ def reconcile_results(
     def differs(c: str) -> F.Column:
         lv, rv = F.col(f"l_{c}"), F.col(f"r_{c}")
         one_null = lv.isNull() != rv.isNull()
-        if c in numeric:
+        if c in exact:
+            apart = F.abs(lv - rv) > F.lit(Decimal(str(tolerance)))
+        elif c in numeric:
             apart = F.abs(lv.cast("double") - rv.cast("double")) > F.lit(tolerance)
         else:
             apart = lv != rv

@@ -130,7 +130,9 @@ def raw_column_profile(
         F.count(v).alias("n_distinct"),
     )
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return profile.select(
+    # An empty feed has all its columns too.
+    names = raw.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(profile, "column_name", "left").select(
         "column_name",
-        *[F.col(c).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_token", "n_blank", "n_padded", "n_distinct")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_null", "n_token", "n_blank", "n_padded", "n_distinct")],
     ).orderBy(order)

@@ -8,6 +8,8 @@ published table is replaced.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -242,51 +244,38 @@ def quarantine_trend(quarantine: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_rows(fact: DataFrame) -> DataFrame:
+    """Fact rows that repeat another in every column but their id (NULL equals NULL), with the group's size and first id."""
+    values = [f.name for f in PERFORMANCE_FACT_SCHEMA.fields if f.name != "source_row_id"]
+    groups = (
+        fact.groupBy(*values)
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("source_row_id").alias("first_source_row_id"))
+        .filter(F.col("n_rows") >= 2)
+    )
+    f, g = fact.alias("f"), groups.alias("g")
+    same = reduce(and_, [F.col(f"f.{c}").eqNullSafe(F.col(f"g.{c}")) for c in values])
+    return f.join(g, same, "inner").select("f.*", "g.n_rows", "g.first_source_row_id")
+
+
 def duplicate_fact_rows(fact: DataFrame) -> DataFrame:
     """Groups of fact rows equal in every column but source_row_id (NULL equals NULL).
 
-    Grouping on all value columns aggregates partially on the map side; the
-    id list of a group is the only per-group collection and holds one id per
-    member of that group.
+    Ids are collected only for rows that do repeat; a group's list holds one
+    id per member.
     """
     values = [f.name for f in PERFORMANCE_FACT_SCHEMA.fields if f.name != "source_row_id"]
-    return (
-        fact.groupBy(*values)
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.min("source_row_id").alias("first_source_row_id"),
-            F.sort_array(F.collect_list("source_row_id")).alias("source_row_ids"),
-        )
-        .filter(F.col("n_rows") >= 2)
-        .select("first_source_row_id", *values, "n_rows", "source_row_ids")
-    )
+    ids = F.sort_array(F.collect_list("source_row_id")).alias("source_row_ids")
+    groups = _repeated_rows(fact).groupBy("first_source_row_id", *values, "n_rows").agg(ids)
+    return groups.select("first_source_row_id", *values, "n_rows", "source_row_ids")
 
 
 def duplicate_fact_members(fact: DataFrame) -> DataFrame:
     """One row per fact row that repeats another in every column but its id.
 
-    The bounded form of :func:`duplicate_fact_rows`: group sizes and first
-    ids come from a partially aggregated group-by, and the members are found
-    by a null-safe join on the value columns, so no group's ids are ever
+    The bounded form of :func:`duplicate_fact_rows`: no group's ids are ever
     collected into one row, however many copies a group holds.
     """
-    values = [f.name for f in PERFORMANCE_FACT_SCHEMA.fields if f.name != "source_row_id"]
-    groups = (
-        fact.groupBy(*values)
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("source_row_id").alias("first_source_row_id"))
-        .filter(F.col("n_rows") >= 2)
-    )
-    g = groups.alias("g")
-    f = fact.alias("f")
-    condition = None
-    for c in values:
-        same = F.col(f"f.{c}").eqNullSafe(F.col(f"g.{c}"))
-        condition = same if condition is None else condition & same
-    return f.join(g, condition, "inner").select(
-        F.col("g.first_source_row_id").alias("first_source_row_id"),
-        F.col("f.source_row_id").alias("source_row_id"),
-        F.col("g.n_rows").alias("n_rows"),
-    )
+    return _repeated_rows(fact).select("first_source_row_id", "source_row_id", "n_rows")
 
 
 def commission_over_revenue(fact: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from partnerlens.sources.storage import shared_root
+
 # Which clean row of a partner is the latest: greatest row id, then latest
 # arrival; a re-sent row that still ties is decided by its values, so the
 # result never depends on the order rows were read in.
@@ -30,11 +32,8 @@ FACT_ORDER_TIEBREAK = (
     "region",
 )
 
-# Target rows per numbering bucket of the fact; each bucket is sorted by one
-# task. The bucket count is capped, which bounds the split points and the
-# broadcast offsets; past the cap buckets simply grow.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 20_000
+# A campaign list longer than this is refused: the fact is never shuffled by campaign name.
+MAX_CAMPAIGNS = 100_000
 
 
 def _latest(columns: Sequence[str], order: Sequence[str]) -> F.Column:
@@ -67,69 +66,35 @@ def dim_campaign(clean: DataFrame) -> DataFrame:
     return names.select(number.cast("int").alias("campaign_id"), "campaign_name")
 
 
-def _bucket_splits(df: DataFrame, key: str, rows_per_bucket: int, max_buckets: int) -> list[float]:
-    """Split points that cut ``key`` into buckets of about ``rows_per_bucket`` rows.
-
-    The points are approximate quantiles of the key, so buckets stay even
-    however the key values are spread (gaps, clusters, a few far outliers).
-    Only the split points reach Spark's driver: at most ``max_buckets`` numbers.
-    """
-    rows = df.count()
-    buckets = max(1, min(max_buckets, -(-rows // rows_per_bucket)))
-    if buckets == 1:
-        return [float("-inf"), float("inf")]
-    probabilities = [i / buckets for i in range(1, buckets)]
-    quantiles = df.select(
-        F.percentile_approx(F.col(key).cast("double"), probabilities, 10 * buckets).alias("q")
-    ).first()["q"]
-    return [float("-inf"), *sorted(set(quantiles)), float("inf")]
-
-
-def with_sequence(
-    df: DataFrame,
-    key: str,
-    tiebreak: Sequence[str],
-    id_column: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-) -> DataFrame:
+def with_sequence(df: DataFrame, key: str, tiebreak: Sequence[str], id_column: str) -> DataFrame:
     """Number the rows 1..N with no gaps in ascending order of (key, *tiebreak).
 
-    ``key`` must be a non-NULL integer column (below 2**53 in magnitude).
-    Rows are cut into buckets of consecutive key ranges at approximate
-    quantiles of the key, numbered inside each bucket by a partitioned
-    window, and shifted by the row count of all earlier buckets. Rows with
-    equal keys always share a bucket, so the order is exact. The bucket-count
-    table has at most ``max_buckets`` rows, which bounds what is broadcast.
+    One range shuffle puts the rows in order over the partitions. The ordered
+    rows are checkpointed, so that their places stay as they are, and every
+    partition adds the row count of all earlier ones.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    k = F.col(key)
-    splits = _bucket_splits(df, key, rows_per_bucket, max_buckets)
-    if len(splits) > 2:
-        bucketed = (
-            Bucketizer(splits=splits, inputCol="_key_value", outputCol="_bucket")
-            .transform(df.withColumn("_key_value", k.cast("double")))
-            .withColumn("_bucket", F.col("_bucket").cast("int"))
-            .drop("_key_value")
-        )
-    else:
-        bucketed = df.withColumn("_bucket", F.lit(0))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(k, *[F.col(c) for c in tiebreak]))
-    numbered = bucketed.withColumn("_local", local)
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    return (
-        numbered.join(F.broadcast(offsets), "_bucket", "inner")
-        .withColumn(id_column, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_local", "_offset")
-    )
+    shared_root(df.sparkSession)
+    order = [F.col(key), *[F.col(c) for c in tiebreak]]
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = placed.withColumn("_part", F.shiftright("_place", 33)).checkpoint()
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.col("_place") - F.shiftleft("_part", 33) + 1
+    return placed.join(offsets, "_part").withColumn(id_column, (F.col("_offset") + local).cast("bigint")).drop("_part", "_place", "_offset")
 
 
 def keyed_fact_rows(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Clean rows with campaign names swapped for dimension keys, not yet numbered."""
-    return clean.join(campaigns.select("campaign_id", F.col("campaign_name").alias("campaign")), "campaign", "inner")
+    """Clean rows with campaign names swapped for dimension keys, not yet numbered.
+
+    A few campaign names cover all rows, so joining by shuffle would gather the
+    fact in as many tasks; the campaign list is broadcast once its length is checked.
+    """
+    if campaigns.limit(MAX_CAMPAIGNS + 1).count() > MAX_CAMPAIGNS:
+        raise ValueError(f"more than {MAX_CAMPAIGNS} campaigns: campaign names look like row data")
+    names = campaigns.select("campaign_id", F.col("campaign_name").alias("campaign"))
+    return clean.join(F.broadcast(names), "campaign", "inner")
 
 
 def fact_performance(clean: DataFrame, campaigns: DataFrame, loaded_at) -> DataFrame:

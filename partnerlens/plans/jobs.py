@@ -24,7 +24,7 @@ from partnerlens.operators import star as S
 from partnerlens.schemas import FEED_COLUMNS, LANDING_SCHEMA, PERFORMANCE_FACT_SCHEMA, STAR_FACT_SCHEMA
 from partnerlens.sources import files, warehouse
 from partnerlens.sources.storage import new_location, shared_root
-from partnerlens.sources.tables import read_table, spread_if_narrow
+from partnerlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +93,10 @@ def feed_load(
         paths["validated"]
     )
     validated = spark.read.parquet(paths["validated"])
+    metrics = counted.get
+    validated_rows, clean_count = int(metrics["validated_rows"]), int(metrics["clean_rows"])
+    if validated_rows != raw_rows:
+        raise RuntimeError(f"landed {raw_rows} rows but validated {validated_rows}")
 
     clean = C.clean_rows(validated)
     partners = S.dim_partner(clean).checkpoint()
@@ -101,6 +105,8 @@ def feed_load(
     report = Q.star_integrity_report(
         {"partner_dim": partners, "campaign_dim": campaigns, "performance_fact": keyed}
     )
+    # A few rows, computed once and then looked at twice.
+    report = spark.createDataFrame(report.collect(), report.schema)
     integrity = [tuple(r) for r in report.collect()]
     Q.assert_no_blocking_violations(report, blocking_rules)
 
@@ -109,10 +115,6 @@ def feed_load(
     warehouse.table_full_refresh(S.fact_performance(clean, campaigns, loaded_at), paths["fact_performance"])
     warehouse.quarantine_append(C.quarantine_rows(validated), paths["quarantine"], loaded_at)
 
-    metrics = counted.get
-    validated_rows, clean_count = int(metrics["validated_rows"]), int(metrics["clean_rows"])
-    if validated_rows != raw_rows:
-        raise RuntimeError(f"landed {raw_rows} rows but validated {validated_rows}")
     quarantined = validated_rows - clean_count
     summary = {
         "raw_rows": validated_rows,
@@ -132,7 +134,7 @@ def read_loaded_fact(spark: SparkSession, result: LoadResult) -> DataFrame:
 
 def feed_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed of ``data_dir`` into a fresh star; returns the fact as written."""
-    result = feed_load(spread_if_narrow(read_table(spark, data_dir, "feed_raw")), new_location(spark, "feed-load"))
+    result = feed_load(read_table(spark, data_dir, "feed_raw"), new_location(spark, "feed-load"))
     return read_loaded_fact(spark, result)
 
 

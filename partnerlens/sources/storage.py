@@ -2,11 +2,13 @@
 
 On a cluster this is the shared folder the session names in
 ``spark.checkpoint.dir``. Only when the session names none does the package
-set one, under the session's warehouse folder, which is shared storage too.
+set one, under the session's warehouse folder; on a cluster it refuses a
+warehouse folder on one machine's disk.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,9 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    master = spark.conf.get("spark.master", "local")
+    if not re.fullmatch(r"local(\[.*\])?", master) and re.match(r"(file:)?/", warehouse):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = f"{warehouse}/_partnerlens_checkpoints"
     if context is not None:
         context.setCheckpointDir(root)

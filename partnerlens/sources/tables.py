@@ -11,13 +11,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """One table of the program, read from Parquet with its declared schema.
 
     A declared schema keeps text as text and money as decimals; Parquet still
-    prunes columns and pushes filters down to the scan.
+    prunes columns and pushes filters down to the scan. ``partitions`` deals the
+    rows out anew, for a table whose files are too few for the cluster.
     """
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return df if partitions is None else df.repartition(partitions)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -27,22 +29,3 @@ def read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
         read_table(spark, data_dir, "partner_dim"),
         read_table(spark, data_dir, "campaign_dim"),
     )
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer splits than cores.
-
-    A large table already has one split per file block and is returned as it
-    is. Only a table held in a few small files pays one round-robin shuffle,
-    so that row-level work on it (parsing, validation) uses every core; the
-    shuffle carries only the columns the query reads.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD interface (Spark Connect) keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df

@@ -20,6 +20,7 @@ from partnerlens.schemas import (
     PERFORMANCE_FACT_SCHEMA,
     QUARANTINE_SCHEMA,
 )
+from partnerlens.sources.storage import new_location
 
 MONTH_GRAIN = "month"
 DAY_GRAIN = "day"
@@ -27,8 +28,14 @@ PARTITION_COLUMNS = {MONTH_GRAIN: "click_month", DAY_GRAIN: "click_date"}
 
 
 def table_full_refresh(df: DataFrame, path: str) -> None:
-    """Replace the table's whole content with ``df``; nothing of before remains."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the table's whole content with ``df``; nothing of before remains.
+
+    The result is first computed into a folder of its own beside the shared
+    checkpoints, so a failure in ``df`` leaves the old content as it was.
+    """
+    ready = new_location(df.sparkSession, "refresh")
+    df.write.parquet(ready)
+    df.sparkSession.read.schema(df.schema).parquet(ready).write.mode("overwrite").parquet(path)
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -65,8 +72,8 @@ def _partition_value(grain: str) -> F.Column:
 def partitioned_clustered_write(fact: DataFrame, path: str, grain: str = MONTH_GRAIN) -> None:
     """Store the fact with one folder per click month (or day), sorted by partner inside.
 
-    Rows are range-partitioned on (date, partner) before writing, so a busy
-    date is spread over several tasks instead of one, each file holds a
+    Rows are range-partitioned on (date, partner, row id) before writing, so a
+    busy date or partner is spread over several tasks, each file holds a
     contiguous partner range, and Parquet min/max statistics on partner_id
     let readers skip files. The number of ranges follows the session's
     shuffle partitions, and adaptive execution merges small ones.
@@ -74,7 +81,7 @@ def partitioned_clustered_write(fact: DataFrame, path: str, grain: str = MONTH_G
     part = PARTITION_COLUMNS[grain]
     staged = fact.withColumn(part, _partition_value(grain)) if grain == MONTH_GRAIN else fact
     (
-        staged.repartitionByRange(part, "partner_id")
+        staged.repartitionByRange(part, "partner_id", "source_row_id")
         .sortWithinPartitions(part, "partner_id")
         .write.mode("overwrite")
         .partitionBy(part)

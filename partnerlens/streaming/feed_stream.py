@@ -24,9 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    ArrayType,
     DateType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -128,6 +126,13 @@ def streamed_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.schema(schema).parquet(paths.quarantine).select(*schema.names)
 
 
+DIM_VERSION_SCHEMA = StructType([*DIM_STATE_SCHEMA.fields, StructField("version", LongType(), True)])
+
+
+def _version_folder(paths: StreamPaths, batch_id: int) -> str:
+    return f"{paths.partner_versions}/turn={batch_id % 2}"
+
+
 def start_partner_upsert(
     spark: SparkSession,
     landing_dir: str,
@@ -139,6 +144,7 @@ def start_partner_upsert(
 
     Batch N reads the dimension written by batch N-1, merges, and writes
     version N; a re-run of batch N rewrites version N from the same inputs.
+    Versions take turns in two folders, so only the last two are kept.
     The dimension has one row per partner, so a merge rewrites a table the
     size of the partner list, never the fact.
     """
@@ -148,9 +154,10 @@ def start_partner_upsert(
         if batch_id == 0:
             current = session.createDataFrame([], DIM_STATE_SCHEMA)
         else:
-            current = session.read.schema(DIM_STATE_SCHEMA).parquet(_batch_folder(paths.partner_versions, batch_id - 1))
+            versions = session.read.schema(DIM_VERSION_SCHEMA).parquet(_version_folder(paths, batch_id - 1))
+            current = versions.filter(F.col("version") == batch_id - 1).drop("version")
         merged = S.merge_partner_dimension(current, C.clean_rows(C.validate_rows(batch)))
-        merged.write.mode("overwrite").parquet(_batch_folder(paths.partner_versions, batch_id))
+        merged.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(_version_folder(paths, batch_id))
 
     return _run(
         read_feed_stream(spark, landing_dir, files_per_batch), handle, paths.checkpoint("partners"), available_now
@@ -159,10 +166,9 @@ def start_partner_upsert(
 
 def latest_partner_dimension(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The partner dimension as merged by the last finished batch."""
-    schema = StructType(list(DIM_STATE_SCHEMA.fields) + [StructField("batch_id", IntegerType(), True)])
-    versions = spark.read.schema(schema).parquet(paths.partner_versions)
-    last = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(F.broadcast(last), "batch_id", "left_semi").select(
+    versions = spark.read.schema(DIM_VERSION_SCHEMA).parquet(paths.partner_versions)
+    last = versions.agg(F.max("version").alias("version"))
+    return versions.join(F.broadcast(last), "version", "left_semi").select(
         "partner_id", "partner_name", "partner_type", "updated_at"
     )
 
@@ -237,159 +243,3 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-# Per partner, the running totals of its click days whose lateness window is
-# still open, held as parallel arrays; money is in whole cents so sums stay exact.
-_DAY_MEASURES = ("n_rows", "clicks", "conversions", "revenue_cents", "commission_cents")
-
-OPEN_DAYS_STATE_SCHEMA = StructType(
-    [StructField("day", ArrayType(IntegerType()), False)]
-    + [StructField(m, ArrayType(LongType()), False) for m in _DAY_MEASURES]
-    + [StructField("closes_ms", ArrayType(LongType()), False)]
-)
-
-DAY_UPDATE_SCHEMA = StructType(
-    [
-        StructField("partner_id", StringType(), True),
-        StructField("click_date", DateType(), True),
-        *[StructField(m, LongType(), False) for m in _DAY_MEASURES],
-    ]
-)
-
-
-def _open_days_updater():
-    """The state function of the daily revenue stream.
-
-    It is built inside this factory so that Spark ships it to the Python
-    workers by value: they need not import this package.
-    """
-    measures = _DAY_MEASURES
-
-    def _update_open_days(key, batches, state):
-        """Fold a batch of one partner's on-time rows into its open click days.
-
-        Emits the updated totals of the days the batch touched. Days whose
-        lateness window has closed (the arrival watermark has passed it) can no
-        longer change and are dropped from the state; the partner's state times
-        out at the earliest closing of its remaining days.
-        """
-        import datetime as dt
-
-        import pandas as pd
-
-        columns = ["day", *measures, "closes_ms"]
-        if state.exists:
-            open_days = pd.DataFrame(dict(zip(columns, state.get))).set_index("day")
-        else:
-            open_days = pd.DataFrame(columns=columns).set_index("day")
-        watermark = state.getCurrentWatermarkMs()
-        emitted = None
-        if not state.hasTimedOut:
-            rows = pd.concat(list(batches), ignore_index=True)
-            batch = rows.groupby("day").agg(
-                n_rows=("closes_ms", "size"),
-                clicks=("clicks", "sum"),
-                conversions=("conversions", "sum"),
-                revenue_cents=("revenue_cents", "sum"),
-                commission_cents=("commission_cents", "sum"),
-                closes_ms=("closes_ms", "first"),
-            )
-            sums = open_days[list(measures)].add(batch[list(measures)], fill_value=0)
-            closes = open_days["closes_ms"].combine_first(batch["closes_ms"])
-            open_days = sums.assign(closes_ms=closes).astype("int64")
-            touched = open_days.loc[batch.index].reset_index()
-            epoch = dt.date(1970, 1, 1)
-            emitted = pd.DataFrame(
-                {
-                    "partner_id": key[0],
-                    "click_date": [epoch + dt.timedelta(days=int(d)) for d in touched["day"]],
-                    **{m: touched[m].astype("int64") for m in measures},
-                }
-            )
-        open_days = open_days[open_days["closes_ms"] > watermark]
-        if open_days.empty:
-            state.remove()
-        else:
-            kept = open_days.reset_index()
-            state.update(tuple([int(v) for v in kept[c]] for c in columns))
-            state.setTimeoutTimestamp(max(int(kept["closes_ms"].min()), watermark + 1))
-        if emitted is not None:
-            yield emitted
-
-    return _update_open_days
-
-
-def start_daily_partner_revenue_stateful(
-    spark: SparkSession,
-    landing_dir: str,
-    paths: StreamPaths,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
-    late_after_days: int = LATE_AFTER_DAYS,
-    arrival_disorder: str = "1 hour",
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Daily revenue per partner with bounded streaming state.
-
-    On-time clean rows are grouped by partner in ``applyInPandasWithState``;
-    each partner's state is the short table of its click days that can
-    still change. A watermark on arrival time, allowing ``arrival_disorder``
-    between files, retires a day once its lateness window has closed, so the
-    state stays bounded and each batch makes one Python call per partner it
-    touched, folding that partner's rows with one pandas group-by.
-    Each micro-batch writes the updated totals of the days it touched into a
-    folder named after its batch id; the latest update of a day is its total.
-    Files must arrive in arrival-time order, give or take ``arrival_disorder``.
-
-    ``state_partitions`` sets how many partitions hold the state; it is fixed
-    when the stream first starts and kept in its checkpoint. By default the
-    session's shuffle partitions are used; size it to the number of partners.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    clean = on_time(C.clean_rows(C.validate_rows(read_feed_stream(spark, landing_dir, files_per_batch))), late_after_days)
-    closes = F.date_add("click_date", late_after_days).cast("timestamp_ntz").cast("timestamp")
-    rows = clean.select(
-        "partner_id",
-        F.datediff("click_date", F.lit("1970-01-01").cast("date")).alias("day"),
-        "clicks",
-        "conversions",
-        (F.col("revenue") * 100).cast("long").alias("revenue_cents"),
-        (F.col("commission_paid") * 100).cast("long").alias("commission_cents"),
-        F.unix_millis(closes).alias("closes_ms"),
-        F.col("received_at").cast("timestamp").alias("arrival"),
-    ).withWatermark("arrival", arrival_disorder)
-    updates = rows.groupBy("partner_id").applyInPandasWithState(
-        _open_days_updater(), DAY_UPDATE_SCHEMA, OPEN_DAYS_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(f"{paths.root}/daily_updates", batch_id))
-
-    if state_partitions is None:
-        return _run(updates, handle, paths.checkpoint("daily_state"), available_now, mode="update")
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return _run(updates, handle, paths.checkpoint("daily_state"), available_now, mode="update")
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def daily_partner_revenue_from_updates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Daily totals per partner: the latest update written for each day."""
-    schema = StructType(list(DAY_UPDATE_SCHEMA.fields) + [StructField("batch_id", IntegerType(), True)])
-    updates = spark.read.schema(schema).parquet(f"{paths.root}/daily_updates")
-    latest = updates.groupBy("partner_id", "click_date").agg(
-        F.max_by(F.struct(*_DAY_MEASURES), "batch_id").alias("t")
-    )
-    return latest.select(
-        "partner_id",
-        "click_date",
-        F.col("t.n_rows").alias("n_rows"),
-        F.col("t.clicks").alias("clicks"),
-        F.col("t.conversions").alias("conversions"),
-        (F.col("t.revenue_cents").cast("decimal(22,0)") / 100).cast(MONEY_SUM).alias("revenue"),
-        (F.col("t.commission_cents").cast("decimal(22,0)") / 100).cast(MONEY_SUM).alias("commission_paid"),
-    )

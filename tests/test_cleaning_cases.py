@@ -121,7 +121,7 @@ def test_repeats_are_kept_and_campaigns_numbered_in_binary_order(spark):
 
 def test_sequence_ids_across_many_buckets(spark):
     df = spark.range(0, 5000).selectExpr("id * 7 % 4999 AS k", "id AS v")
-    numbered = S.with_sequence(df, "k", ["v"], "n", rows_per_bucket=37).collect()
+    numbered = S.with_sequence(df, "k", ["v"], "n").collect()
     by_n = sorted(numbered, key=lambda r: r.n)
     assert [r.n for r in by_n] == list(range(1, 5001))
     assert [(r.k, r.v) for r in by_n] == sorted((r.k, r.v) for r in numbered)
@@ -133,7 +133,7 @@ def test_sequence_ids_with_clustered_keys(spark):
     far = spark.range(0, 5).selectExpr("5000000000 + id * 1000000 AS k", "id AS v")
     ties = spark.range(0, 50).selectExpr("CAST(1500 AS BIGINT) AS k", "id + 100000 AS v")
     df = small.unionByName(far).unionByName(ties)
-    numbered = S.with_sequence(df, "k", ["v"], "n", rows_per_bucket=100).collect()
+    numbered = S.with_sequence(df, "k", ["v"], "n").collect()
     by_n = sorted(numbered, key=lambda r: r.n)
     assert [r.n for r in by_n] == list(range(1, len(numbered) + 1))
     assert [(r.k, r.v) for r in by_n] == sorted((r.k, r.v) for r in numbered)

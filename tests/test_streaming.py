@@ -98,32 +98,12 @@ def test_daily_revenue_drops_late_rows(spark, landing):
     assert days[("PTR0000002", dt.date(2025, 3, 4))].n_rows == 2
 
 
-def test_stateful_daily_revenue_matches_partial_sums(spark, landing):
+def test_on_time_row_in_a_file_that_lands_late_is_counted_once(spark, landing):
     arrivals, paths = landing
     frames = _deliveries(spark)
-    _deliver(frames[0], arrivals, 0)
-    FS.run_to_end(FS.start_daily_partner_revenue_stateful(spark, arrivals, paths, files_per_batch=1))
-    _deliver(frames[1], arrivals, 1)
-    _deliver(frames[2], arrivals, 2)
-    FS.run_to_end(FS.start_daily_partner_revenue_stateful(spark, arrivals, paths, files_per_batch=1))
-    got = sorted(tuple(r) for r in FS.daily_partner_revenue_from_updates(spark, paths).collect())
+    for n, frame in enumerate(reversed(frames)):
+        _deliver(frame, arrivals, n)
+        FS.run_to_end(FS.start_daily_partner_revenue(spark, arrivals, paths, files_per_batch=1))
+    got = sorted(tuple(r) for r in FS.daily_partner_revenue(spark, paths).collect())
     clean = FS.on_time(C.clean_rows(C.validate_rows(_all(spark, frames))))
-    expected = sorted(tuple(r) for r in FS.daily_partner_totals(clean).collect())
-    assert got == expected
-
-
-def test_state_function_ships_without_the_package(tmp_path):
-    import subprocess
-    import sys
-
-    from pyspark import cloudpickle
-
-    blob = tmp_path / "fn.pkl"
-    blob.write_bytes(cloudpickle.dumps(FS._open_days_updater()))
-    code = (
-        "import sys; from pyspark import cloudpickle; "
-        f"fn = cloudpickle.loads(open({str(blob)!r}, 'rb').read()); "
-        "assert 'partnerlens' not in sys.modules; print(fn.__name__)"
-    )
-    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, capture_output=True, text=True, check=True)
-    assert done.stdout.strip() == "_update_open_days"
+    assert got == sorted(tuple(r) for r in FS.daily_partner_totals(clean).collect())
