@@ -121,18 +121,18 @@ def test_rolling_origin_matches_single_backtest_at_last_cutoff(worked):
         assert rolling[(k, 4)].linear_regression_mae == single[k].linear_regression_mae
 
 
-def _months(spark, amounts):
+def _one_type(spark, amounts):
     rows = [("a", dt.date(2025 + i // 12, i % 12 + 1, 1), Decimal(x)) for i, x in enumerate(amounts)]
     return spark.createDataFrame(rows, "partner_type string, month date, monthly_revenue decimal(38,2)")
 
 
 def test_equal_errors_go_to_the_trend(spark):
-    report = FC.backtest_report(_months(spark, ["0.11"] * 8), ["partner_type"]).first()
+    report = FC.backtest_report(_one_type(spark, ["0.11"] * 8), ["partner_type"]).first()
     assert report.better_method == "linear_regression"
 
 
 def test_window_sets_the_months_averaged(spark):
-    series = _months(spark, ["10.00", "20.00", "30.00", "40.00", "50.00", "60.00", "70.00", "80.00"])
+    series = _one_type(spark, ["10.00", "20.00", "30.00", "40.00", "50.00", "60.00", "70.00", "80.00"])
     flat = FC.moving_average_forecast(series, ["partner_type"], window=2).first()
     assert flat.forecast == Decimal("75.00")
     errors = {r.method: r.mae for r in FC.backtest_mae(series, ["partner_type"], window=2).collect()}
