@@ -13,7 +13,8 @@ hashes. The steps:
    list of many copies gives no more pairs than classes. The sketch of their
    union estimates the similarity, and the full shingle sets confirm it.
 4. Lists that still hold several components are compared block by block on the
-   full sets. A block returns only the links that join components.
+   sets of all shingles, with hashes cut to 32 bits. A block returns only the
+   links that join components, and the full hashes confirm those.
 """
 
 from __future__ import annotations
@@ -82,13 +83,13 @@ def sketches(docs: DataFrame, width: int = 5) -> DataFrame:
     )
 
 
-def _setter(width: int) -> Callable:
+def _setter(width: int, kind: type) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                found = [x.tobytes() for x in shingle_sets(width, scanner, part.column("text"))]
+                found = [x.astype(kind).tobytes() for x in shingle_sets(width, scanner, part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
     return run
@@ -163,13 +164,13 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _link_block(percent: int) -> Callable:
-    """Links on the full sets between a block's documents; one for each two components that they join."""
+    """Links on the cut hashes between a block's documents; one for each two components that they join."""
 
     def run(rows: pa.Table) -> pa.Table:
         doc, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
         out: list[tuple[int, int]] = []
         if len(doc) > 1 and component.min() != component.max():
-            sets = [np.frombuffer(x.as_py(), np.uint64) for x in rows["shingles"]]
+            sets = [np.frombuffer(x.as_py(), np.uint32) for x in rows["shingles"]]
             size = np.array([len(x) for x in sets])
             common = _common(sets)
             linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
@@ -251,9 +252,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The shingle sets of the documents in ``wanted``; only their texts are shuffled."""
-    return saved(docs.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(_setter(width), "doc_id long, shingles binary"), "sets")
+def _sets(docs: DataFrame, wanted: DataFrame, width: int, kind: type = np.uint64) -> DataFrame:
+    """The shingle sets of the documents in ``wanted``, each hash as a ``kind``; only their texts are shuffled."""
+    return saved(docs.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(_setter(width, kind), "doc_id long, shingles binary"), "sets")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -277,5 +278,6 @@ def _other_links(docs: DataFrame, lists: DataFrame, parts: DataFrame, width: int
     rows = saved(members.join(found, "value").withColumn("own", own), "members")
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or own != other")
     rows = rows.select("value", "doc_id", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    sets = _sets(docs, rows.select("doc_id"), width)
-    return rows.join(sets, "doc_id").groupBy("value", "x", "y").applyInArrow(_link_block(percent), "a long, b long").distinct()
+    sets = _sets(docs, rows.select("doc_id"), width, np.uint32)
+    links = rows.join(sets, "doc_id").groupBy("value", "x", "y").applyInArrow(_link_block(percent), "a long, b long").distinct()
+    return _confirmed(docs, saved(links, "pairs"), width, percent)
