@@ -41,10 +41,45 @@ def letter_runs(word: str) -> list[str]:
     return [x for x in ("".join(filter(str.isalpha, run)) for run in runs) if x] if runs and not word.isalpha() else runs
 
 
+class Pieces:
+    """The pieces of a vocabulary, looked up for many byte ranges at once by 64-bit hash."""
+
+    _BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+    _BITS = np.uint64(64 - 22)
+
+    def __init__(self, pieces: list[bytes]) -> None:
+        self.count = len(pieces)
+        hashes = np.array([self._hash(piece) for piece in pieces], dtype=np.uint64)
+        self._number = np.argsort(hashes).astype(np.int32)
+        self._hashes = hashes[self._number]
+        self._maybe = np.zeros(1 << 22, dtype=bool)
+        self._maybe[(hashes * self._SPREAD) >> self._BITS] = True
+
+    def _hash(self, piece: bytes) -> int:
+        value = 0
+        for byte in piece:
+            value = (value * int(self._BASE) + byte + 1) % 2**64
+        return value
+
+    def between(self, data: np.ndarray) -> np.ndarray:
+        """For words in the columns of ``data``: the piece from each start of each size, or ``count`` for none."""
+        high, words = data.shape
+        table = np.full((high + 1, LONGEST_PIECE + 1, words), self.count, dtype=np.int32)
+        hashes = np.zeros((high + 1, words), dtype=np.uint64)
+        for size in range(1, min(LONGEST_PIECE, high) + 1):
+            hashes = hashes[:-1] * self._BASE + data[size - 1 :] + np.uint64(1)
+            start, word = np.nonzero(self._maybe[(hashes * self._SPREAD) >> self._BITS])
+            wanted = hashes[start, word]
+            place = np.minimum(np.searchsorted(self._hashes, wanted), self.count - 1)
+            found = self._hashes[place] == wanted
+            table[start[found], size, word[found]] = self._number[place[found]]
+        return table
+
+
 class Segmentations:
     """All ways to cut words into pieces, as the number of the piece between any two positions."""
 
-    def __init__(self, pieces: dict[bytes, int], words: list[str]) -> None:
+    def __init__(self, pieces: Pieces, words: list[str]) -> None:
         self.count = len(words)
         encoded = [b" " + word.encode() for word in words]
         self.groups = []
@@ -54,23 +89,18 @@ class Segmentations:
             rows = np.flatnonzero((lengths > low) & (lengths <= high))
             low = high
             if len(rows):
-                # Between positions start and start + size: the piece, or the last number for none.
-                table = np.full((high + 1, LONGEST_PIECE + 1, len(rows)), len(pieces), dtype=np.int32)
-                for place, row in enumerate(rows):
-                    word = encoded[row]
-                    for start in range(len(word)):
-                        for size in range(1, min(LONGEST_PIECE, len(word) - start) + 1):
-                            piece = pieces.get(word[start : start + size])
-                            if piece is not None:
-                                table[start, size, place] = piece
-                self.groups.append((rows, lengths[rows], table))
+                # Pieces that reach into the padding lie beyond the word's end, where no sum is read.
+                padded = b"".join([encoded[row].ljust(high, b" ") for row in rows])
+                data = np.frombuffer(padded, dtype=np.uint8).reshape(-1, high).T.astype(np.uint64)
+                self.groups.append((rows, lengths[rows], pieces.between(data)))
 
     def _forward(self, table: np.ndarray, chances: np.ndarray) -> np.ndarray:
         sums = np.zeros((table.shape[0], table.shape[2], chances.shape[1]))
         sums[0] = 1
         for end in range(1, table.shape[0]):
             for size in range(1, min(LONGEST_PIECE, end) + 1):
-                sums[end] += sums[end - size] * chances[table[end - size, size]]
+                found = np.flatnonzero(table[end - size, size] < len(chances) - 1)
+                sums[end, found] += sums[end - size, found] * chances[table[end - size, size, found]]
         return sums
 
     def logs(self, chances: np.ndarray) -> np.ndarray:
@@ -91,17 +121,18 @@ class Segmentations:
             back[lengths, np.arange(len(rows))] = weights[rows] / total
             for start in range(table.shape[0] - 2, -1, -1):
                 for size in range(1, min(LONGEST_PIECE, table.shape[0] - 1 - start) + 1):
-                    chance = chances[table[start, size]]
-                    part = back[start + size] * chance
-                    back[start] += part
-                    np.add.at(counts, table[start, size], part * sums[start])
+                    found = np.flatnonzero(table[start, size] < len(chances) - 1)
+                    piece = table[start, size, found]
+                    part = back[start + size, found] * chances[piece]
+                    back[start, found] += part
+                    np.add.at(counts, piece, part * sums[start, found])
         return counts
 
 
 class LanguageModel:
     """Piece probabilities of the learned languages."""
 
-    def __init__(self, languages: list[str], pieces: dict[bytes, int], chances: np.ndarray) -> None:
+    def __init__(self, languages: list[str], pieces: Pieces, chances: np.ndarray) -> None:
         self.languages, self.pieces, self.chances = languages, pieces, chances
 
     def values(self, words: list[str]) -> np.ndarray:
@@ -143,9 +174,9 @@ def learn_languages(docs: DataFrame, vocabulary: str) -> LanguageModel:
     weights = np.zeros((len(words), len(languages)))
     for row in rows:
         weights[place[row.word], languages.index(row.lang)] = row.n
-    pieces = {piece: i for i, piece in enumerate(read_pieces(vocabulary))}
+    pieces = Pieces(read_pieces(vocabulary))
     ways = Segmentations(pieces, words)
-    chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
+    chances = np.full((pieces.count + 1, len(languages)), 1 / pieces.count)
     chances[-1] = 0
     for _ in range(ROUNDS):
         counts = ways.expected(chances, weights) + 0.01
