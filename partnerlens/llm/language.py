@@ -99,8 +99,7 @@ class Segmentations:
         sums[0] = 1
         for end in range(1, table.shape[0]):
             for size in range(1, min(LONGEST_PIECE, end) + 1):
-                found = np.flatnonzero(table[end - size, size] < len(chances) - 1)
-                sums[end, found] += sums[end - size, found] * chances[table[end - size, size, found]]
+                sums[end] += sums[end - size] * chances[table[end - size, size]]
         return sums
 
     def logs(self, chances: np.ndarray) -> np.ndarray:
@@ -125,7 +124,9 @@ class Segmentations:
                     piece = table[start, size, found]
                     part = back[start + size, found] * chances[piece]
                     back[start, found] += part
-                    np.add.at(counts, piece, part * sums[start, found])
+                    part *= sums[start, found]
+                    for language in range(counts.shape[1]):
+                        counts[:, language] += np.bincount(piece, part[:, language], len(counts))
         return counts
 
 
