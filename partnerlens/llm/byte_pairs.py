@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,22 +25,55 @@ from partnerlens.llm.packing import SPLIT_PATTERN
 
 #: Distinct words in the dictionary that every task holds.
 DICTIONARY_WORDS = 300_000
-#: The rank map is a table of this many small maps, found by hash.
-_SLOTS = 1 << 16
-
-
 class RankMap:
-    """The ranks of byte sequences as a literal that column expressions can look up."""
+    """The rank of every two tokens' joint bytes, as a literal that column expressions can look up.
+
+    A pair's key has a group, and each group a shift that moves its pairs to
+    free slots, so that one look into ``slots`` finds a pair's rank or nothing.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        slots: list[dict[str, int]] = [{} for _ in range(_SLOTS)]
+        self._tokens = max(ranks.values()) + 1
+        pairs = {}
         for token, rank in ranks.items():
-            slots[zlib.crc32(token) % _SLOTS][token.hex().upper()] = rank
-        self._table = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
-
-    def of(self, piece: Column) -> Column:
-        """The rank of a binary, null if it has none."""
-        return F.try_element_at(F.get(self._table, (F.crc32(piece) % _SLOTS).cast("int")), F.hex(piece))
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left * self._tokens + right] = rank
+        # These two have no common factor and a product above every key, so keys of one group never share a slot.
+        self._groups = max(len(pairs) // 2, self._tokens) + 1
+        self._size = 4 * self._groups + 1
+        groups: dict[int, list[int]] = {}
+        for key in pairs:
+            groups.setdefault(key % self._groups, []).append(key)
+        shifts, slots = [0] * self._groups, {}
+        for group, keys in sorted(groups.items(), key=lambda x: -len(x[1])):
+            shift = 0
+            while any((key + shift) % self._size in slots for key in keys):
+                shift += 1
+            shifts[group] = shift
+            slots.update(((key + shift) % self._size, (key, pairs[key])) for key in keys)
+        found = [slots.get(slot, (-1, None)) for slot in range(self._size)]
+        self._shifts = self._literal(shifts, "int")
+        self._keys, self._ranks = self._literal([x[0] for x in found], "bigint"), self._literal([x[1] for x in found], "int")
+        self._bytes = self._literal([ranks[bytes([value])] for value in range(256)], "int")
+
+    @staticmethod
+    def _literal(values: list[int | None], kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+    def of_bytes(self, word: Column) -> Column:
+        """The token ids of a binary's single bytes."""
+        return F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.get(self._bytes, F.ascii(byte)))
+
+    def of_pair(self, left: Column, right: Column) -> Column:
+        """The rank of two tokens' joint bytes, null if they have none."""
+
+        def look(key: Column) -> Column:
+            slot = ((key + F.get(self._shifts, (key % self._groups).cast("int"))) % self._size).cast("int")
+            return _bound(slot, lambda at: F.when(F.get(self._keys, at) == key, F.get(self._ranks, at)))
+
+        return _bound(left.cast("long") * self._tokens + right, look)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -50,26 +82,34 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def merged(word: Column, ranks: RankMap) -> Column:
-    """The token ids of one word, a binary of at least one byte."""
-    size = F.octet_length(word)
-    parts = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(word, i, F.lit(1)))
-    start = F.struct(parts.alias("parts"), F.lit(False).alias("done"))
+    """The token ids of one word, a binary of at least one byte.
+
+    The state holds the tokens so far and the rank of each with its successor;
+    a merge looks up only the two pairs that it makes.
+    """
+    start = _bound(
+        ranks.of_bytes(word),
+        lambda ids: F.struct(ids.alias("ids"), F.transform(ids, lambda x, i: ranks.of_pair(x, F.get(ids, i + 1))).alias("pairs")),
+    )
 
     def step(state: Column, _: Column) -> Column:
-        parts = state["parts"]
-        # The lowest rank and the first place that has it, in one number.
-        pairs = F.zip_with(F.slice(parts, F.lit(1), F.size(parts) - 1), F.slice(parts, F.lit(2), F.size(parts)), lambda x, y: ranks.of(F.concat(x, y)).cast("long"))
-        lowest = F.array_min(F.transform(pairs, lambda rank, i: F.shiftleft(rank, 32) + i))
+        ids, pairs = state["ids"], state["pairs"]
 
         def merge(found: Column) -> Column:
-            at = found.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
-            joined = F.array(F.concat(F.get(parts, at), F.get(parts, at + 1)))
-            new = F.concat(F.slice(parts, F.lit(1), at), joined, F.slice(parts, at + 3, F.size(parts)))
-            return F.struct(F.coalesce(new, parts).alias("parts"), found.isNull().alias("done"))
+            rank, at = found["rank"], found["at"]
+            before, after = F.slice(ids, F.lit(1), at - 1), F.slice(ids, at + 2, F.size(ids))
+            new = F.concat(
+                F.slice(pairs, F.lit(1), F.greatest(at - 2, F.lit(0))),
+                F.when(at > 1, F.array(ranks.of_pair(F.get(ids, at - 2), rank))).otherwise(F.slice(pairs, F.lit(1), F.lit(0))),
+                F.array(ranks.of_pair(rank, F.get(ids, at + 1))),
+                F.slice(pairs, at + 2, F.size(pairs)),
+            )
+            return F.struct(F.concat(before, F.array(rank), after).alias("ids"), new.alias("pairs"))
 
-        return F.when(state["done"] | (F.size(parts) < 2), state).otherwise(_bound(lowest, merge))
+        place = _bound(F.array_min(pairs), lambda rank: F.struct(rank.alias("rank"), F.array_position(pairs, rank).cast("int").alias("at")))
+        return F.when(F.array_min(pairs).isNull(), state).otherwise(_bound(place, merge))
 
-    return F.transform(F.aggregate(F.sequence(F.lit(1), size), start, step)["parts"], ranks.of)
+    return F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), start, step)["ids"]
 
 
 def _frequent(pieces: DataFrame, ranks: RankMap) -> pa.Table:
