@@ -154,14 +154,20 @@ def _digest(known: Callable[[], pa.Table], ranks: Callable[[], dict[bytes, int]]
         tokens = [b""] * (max(ranks().values()) + 1)
         for token, rank in ranks().items():
             tokens[rank] = token
-        ids_of = dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True))
+
+        def told(words: list[str], ids: list[list[int]]) -> dict[str, tuple[str, bytes]]:
+            """Each distinct word's ids as text, and the bytes that they decode to."""
+            return {word: (" ".join(map(str, x)), decode(x, tokens)) for word, x in zip(words, ids, strict=True)}
+
+        common = told(table["word"].to_pylist(), table["ids"].to_pylist())
         for batch in batches:
             rows = []
             for row in range(batch.num_rows):
-                own = dict(zip(batch.column("rare")[row].as_py(), batch.column("rare_ids")[row].as_py(), strict=True))
-                ids = [x for word in batch.column("pieces")[row].as_py() for x in (own.get(word) or ids_of[word])]
-                text = " ".join(map(str, ids)).encode()
-                rows.append((len(ids), hashlib.sha256(text).hexdigest(), hashlib.sha256(decode(ids, tokens)).hexdigest()))
+                own = told(batch.column("rare")[row].as_py(), batch.column("rare_ids")[row].as_py())
+                words = [own.get(word) or common[word] for word in batch.column("pieces")[row].as_py()]
+                text = " ".join([ids for ids, _ in words]).encode()
+                count = text.count(b" ") + 1 if text else 0
+                rows.append((count, hashlib.sha256(text).hexdigest(), hashlib.sha256(b"".join([piece for _, piece in words])).hexdigest()))
             counts, encoded, decoded = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
