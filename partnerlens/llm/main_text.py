@@ -2,9 +2,10 @@
 
 Every block of the page's tree has a density: its characters per tag, made
 smaller by the characters and tags that belong to links. The block whose
-children have the largest sum of densities holds the article. The smallest
-density on the way from it up to the body is the threshold that any other part
-of the page must reach to count as article too.
+children have the largest sum of densities is the core of the article. All text
+of the article, main part or container around it belongs to the article too,
+however short, unless it consists of links. The smallest density on the way
+from the core up to the body is the threshold that parts outside must reach.
 """
 
 from __future__ import annotations
@@ -169,19 +170,36 @@ def main_text(page: str | None) -> str:
     while above is not root:
         threshold = min(threshold, density[id(above)])
         above = parents[id(above)]
-    inside = {id(best)}
-    lines, waiting = [], [root]
+    around = _container(best, root, parents)
+    lines, waiting = [], [(root, False)]
     while waiting:
-        item = waiting.pop()
+        item, inside = waiting.pop()
         if isinstance(item, str):
-            continue
-        if id(item) in inside or (item is not root and density[id(item)] >= threshold and not _holds(item, best, parents)):
+            lines.append(item)
+        elif item is best or (not inside and item is not root and density[id(item)] >= threshold and not _holds(item, best, parents)):
             lines.extend(lines_of(item))
         else:
-            waiting.extend(reversed(item.content))
+            inside = inside or item is around
+            # A line that is one link is still text if the block around it is.
+            plain = inside and not (_linked(item) and _linked(parents.get(id(item), item)))
+            waiting.extend((x, inside) for x in reversed(item.content) if plain or isinstance(x, Block))
     return "\n\n".join(lines)
 
 
+def _container(best: Block, root: Block, parents: dict[int, Block]) -> Block:
+    """The outermost article or main part around ``best``, or else the outermost block below the body."""
+    above = [best]
+    while above[-1] is not root:
+        above.append(parents[id(above[-1])])
+    named = [x for x in above if x.name in ("article", "main")]
+    return named[-1] if named else above[max(len(above) - 2, 0)]
+
+
+def _linked(block: Block) -> bool:
+    """Whether most of the block's text is links."""
+    return 2 * block.link_chars > block.chars
+
+
 def _holds(block: Block, inner: Block, parents: dict[int, Block]) -> bool:
     while inner is not block and id(inner) in parents:
         inner = parents[id(inner)]

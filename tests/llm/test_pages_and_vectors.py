@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from partnerlens.llm.embedding_duplicates import embedding_duplicates
-from partnerlens.llm.main_text import extract_main_text
+from partnerlens.llm.main_text import extract_main_text, main_text
 from partnerlens.llm.nearest_vectors import nearest_vectors
 from partnerlens.llm.url_rules import judge_urls
 from pyspark.sql import functions as F
@@ -83,3 +83,12 @@ def test_article_without_the_page_around_it(spark):
     found = [(x.text, x.n_chars) for x in sorted(extract_main_text(table).collect())]
     wanted = ["Title & more\n\nFirst boldness line, with text.\n\nSecond <p> has more words in it.", "", "", "just text", "open", ""]
     assert found == [(text, len(text)) for text in wanted]
+
+
+def test_short_sections_of_a_nested_article_are_kept():
+    long, short = ["long words " * 27 + str(n) for n in range(10)], ["short words " * 12 + str(n) for n in range(3)]
+    sections = "".join("<section>" + "".join(f"<p>{x}</p>" for x in part) + "</section>" for part in (long, short))
+    links = "<ul>" + "<li><a href=/>Another page</a></li>" * 5 + "</ul>"
+    for name in ("article", "main", "div"):
+        page = f"<body><div><a href=/>Start</a></div><{name}><h1>Title</h1>Standing <i>alone</i>{sections}{links}</{name}><p>Imprint</p></body>"
+        assert main_text(page).split("\n\n") == ["Title", "Standing alone", *long, *short]
