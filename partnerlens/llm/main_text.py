@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 #: Content that is never text of the page.
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*)([^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*)|[!?][^>]*)>""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: The number at the end of names like "comment-17".
+_NUMBER = re.compile(r"[-_]*\d+$")
 #: Elements that end a line of text and stand in the tree; all others are markup within a line.
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -31,11 +32,17 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements and names of elements that hold no article text.
-_DROPPED = frozenset("aside button dialog footer form head menu nav".split())
+_DROPPED = frozenset("aside button dialog footer head menu nav".split())
 _DROPPED_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer"
-    " masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe".split()
+    " masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe"
+    " ad-banner ad-container ad-slot ad-unit ad-wrapper author-social comment-form comment-list comment-respond comments-area comments-section"
+    " cookie-banner cookie-bar cookie-consent cookie-notice footer-widgets left-sidebar main-menu main-nav main-navigation nav-bar nav-links nav-menu"
+    " newsletter-form newsletter-signup page-footer post-navigation primary-menu related-articles related-content related-links related-posts"
+    " right-sidebar share-bar share-buttons share-links sidebar-left sidebar-right site-footer site-header site-nav site-navigation skip-link"
+    " social-icons social-links social-media social-share subscribe-form top-nav widget-area".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDS_PARAGRAPH = _BLOCKS - {"body", "html"}
 #: An element that is left open ends when one of these starts.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "p": _ENDS_PARAGRAPH}
@@ -44,20 +51,50 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 class Block:
     """A node of the page's tree; runs of text and inner blocks in page order."""
 
-    __slots__ = ("chars", "content", "links", "link_chars", "name", "spread", "tags")
+    __slots__ = ("chars", "content", "doubtful", "links", "link_chars", "name", "spread", "tags")
 
-    def __init__(self, name: str) -> None:
-        self.name, self.content = name, []
+    def __init__(self, name: str, doubtful: bool = False) -> None:
+        self.name, self.content, self.doubtful = name, [], doubtful
         self.chars = self.link_chars = self.tags = self.links = 0
         self.spread = 0.0
 
 
-def _dropped(name: str, attributes: str, inside_article: bool) -> bool:
-    if name in _DROPPED or (name == "header" and not inside_article):
-        return True
-    if name in ("html", "body", "article", "main") or "=" not in attributes:
+def _named_so(name: str, attributes: str) -> bool:
+    """Whether a whole class, id or role says that the element is not part of the article; a heading's id is only its anchor."""
+    if "=" not in attributes:
         return False
-    return any(not _DROPPED_NAMES.isdisjoint(_WORD.findall("".join(found).lower())) for found in _NAMES.findall(attributes))
+    for kind, *values in _NAMES.findall(attributes):
+        if kind.lower() != "id" or name not in _HEADINGS:
+            if any(_NUMBER.sub("", x).replace("_", "-") in _DROPPED_NAMES for x in "".join(values).lower().split()):
+                return True
+    return False
+
+
+def _without_doubtful(root: Block, holders: dict[str, set[int]]) -> None:
+    """Removes the blocks named as no part of the article, unless the article is inside them.
+
+    ``holders`` has the blocks around every main part, around every article and
+    around the page's first heading. A block with most of the page's unlinked
+    text is kept if the first heading, or without any heading several lines of
+    text, are in it: long comments below a short article have neither.
+    """
+    blocks = _ordered(root)
+    plain = {id(x): max(x.chars - x.link_chars, 0) for x in blocks}
+    lines = {id(x): sum(isinstance(y, str) for y in x.content) for x in blocks}
+    for block in reversed(blocks):
+        for inner in block.content:
+            if isinstance(inner, Block):
+                plain[id(block)] += plain[id(inner)]
+                lines[id(block)] += lines[id(inner)]
+
+    def kept(item: Block | str) -> bool:
+        if isinstance(item, str) or not item.doubtful or any(id(item) in holders.get(x, ()) for x in ("main", "article")):
+            return True
+        begins = id(item) in holders["heading"] if "heading" in holders else lines[id(item)] > 1
+        return begins and 2 * plain[id(item)] > plain[id(root)]
+
+    for block in blocks:
+        block.content = [x for x in block.content if kept(x)]
 
 
 def parse(page: str) -> Block:
@@ -65,6 +102,8 @@ def parse(page: str) -> Block:
     page = _HIDDEN.sub(" ", page)
     root = Block("html")
     stack, text, link, dropped, at = [root], [], False, [], 0
+    holders: dict[str, set[int]] = {}
+    doubts = False
 
     def flush() -> None:
         line = " ".join("".join(text).split())
@@ -91,7 +130,9 @@ def parse(page: str) -> Block:
             if name == dropped[0] and name not in _VOID:
                 dropped[:] = dropped[1:] if closing else [name, *dropped]
             continue
-        if not closing and _dropped(name, tag[3], any(x.name in ("article", "main") for x in stack)) and name not in _VOID:
+        named = not closing and name not in ("html", "body") and _named_so(name, tag[3])
+        outside = name == "header" and not any(x.name in ("article", "main") for x in stack)
+        if not closing and name not in _VOID and (name in _DROPPED or outside or (named and name not in _BLOCKS)):
             flush()
             dropped.append(name)
         elif name not in _BLOCKS:
@@ -111,11 +152,19 @@ def parse(page: str) -> Block:
             while len(stack) > 1 and name in _ENDED_BY.get(stack[-1].name, ()):
                 stack.pop()
             if name not in _VOID and name not in ("html", "body"):
-                block = Block(name)
+                block = Block(name, name == "form" or (named and name not in ("article", "main")))
+                doubts |= block.doubtful
                 stack[-1].content.append(block)
+                kind = "heading" if name in _HEADINGS else name
+                if kind == "heading":
+                    holders.setdefault(kind, {id(x) for x in stack})
+                elif kind in ("article", "main") and not named:
+                    holders[kind] = holders.get(kind, {id(x) for x in stack}) & {id(x) for x in stack}
                 stack.append(block)
     take(page[at:])
     flush()
+    if doubts:
+        _without_doubtful(root, holders)
     return root
 
 

@@ -92,3 +92,14 @@ def test_short_sections_of_a_nested_article_are_kept():
     for name in ("article", "main", "div"):
         page = f"<body><div><a href=/>Start</a></div><{name}><h1>Title</h1>Standing <i>alone</i>{sections}{links}</{name}><p>Imprint</p></body>"
         assert main_text(page).split("\n\n") == ["Title", "Standing alone", *long, *short]
+
+
+def test_names_drop_only_what_is_not_the_article():
+    article = "<h1>Title</h1><p>First paragraph of it.</p><h2 id=related>Related</h2><section id='social-impact'><p>Second paragraph of it.</p></section>"
+    wanted = ["Title", "First paragraph of it.", "Related", "Second paragraph of it."]
+    for name in ("content no-sidebar", "layout with-sidebar", "content sidebar"):
+        assert main_text(f"<div class='{name}'>{article}</div>").split("\n\n") == wanted
+        assert main_text(f"<form class='{name}'><div><article>{article}</article></div></form>").split("\n\n") == wanted
+    comments = "<div id=comments><h3>Comments</h3>" + "<p class=comment-7>A reader writes more than the article has.</p>" * 9 + "</div>"
+    around = "<div class='site_footer'><p>All about this site.</p></div><form><p>Write to us.</p></form>"
+    assert main_text(f"<div>{article}{comments}{around}</div>").split("\n\n") == wanted
