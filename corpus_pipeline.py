@@ -10,33 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens.llm.components import saved
-from partnerlens.llm.language import UNKNOWN, learn_languages, predict_languages
+from partnerlens.llm.language import learn_languages, without_unknown
 from partnerlens.llm.near_duplicates import near_duplicates
 from partnerlens.llm.packing import pack_documents, read_ranks
 from partnerlens.llm.queries import table, vocabulary_file
-from partnerlens.llm.toxicity import learn_toxicity, score_toxicity
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``rejected``; its columns and their order stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+from partnerlens.llm.toxicity import learn_toxicity, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the toxicity model calls toxic."""
     model = learn_toxicity(docs, table(spark, data_dir, "labels"))
-    return _without(docs, score_toxicity(docs, model).where("predicted = 1"))
+    return without_toxic(docs, model)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents whose text is in no learned language: null texts and texts without letters."""
     model = learn_languages(docs, vocabulary_file("byte_bpe_multi_50k.tiktoken"))
-    return _without(docs, predict_languages(docs, model).where(F.col("lang_pred") == UNKNOWN))
+    return without_unknown(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, the one with the smallest doc_id."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keeps one row of each group of near duplicates, one with the smallest doc_id.
+
+    Rows are told apart by a stored number, as a doc_id can be null or repeated.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
+    found = saved(found.select(F.col("doc_id").alias("_row"), "component_id"), "duplicates")
+    members = found.unionByName(found.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(members, "_row").groupBy("component_id").agg(F.min(rank).alias("first")).select("first._row")
+    rejected = members.select("_row").join(first, "_row", "left_anti")
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

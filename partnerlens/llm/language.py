@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partnerlens.llm.judged import rows_without
 from partnerlens.llm.samples import balanced_sample, held_out
 from partnerlens.llm.words import WordScanner, WordValues
 
@@ -216,3 +217,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(_predict(model), "doc_id long, lang_pred string, score double")
+
+
+def without_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language, with all their columns."""
+    return rows_without(docs, _predict(model), "lang_pred", UNKNOWN)

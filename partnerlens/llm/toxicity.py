@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partnerlens.llm.judged import rows_without
 from partnerlens.llm.samples import balanced_sample, held_out
 from partnerlens.llm.words import Words, WordScanner, WordValues
 
@@ -273,3 +274,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(_score(model), "doc_id long, score double, predicted int")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that are not toxic, with all their columns."""
+    return rows_without(docs, _score(model), "predicted", 1)
