@@ -25,8 +25,6 @@ from partnerlens.llm.numbering import with_group_number
 
 #: The pieces between which byte-level merges never reach.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: No class has more pieces to a sequence.
-MOST_PIECES = 64
 #: A document's last tokens are cut this often at most.
 CUTS = 2
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, pieces int, task int, place long"
@@ -63,7 +61,7 @@ def _cutter(ranks: dict[bytes, int], capacity: int, end_id: int) -> Callable:
                 if total not in plans:
                     plans[total] = cuts(total, capacity)
                 for length in plans[total]:
-                    pieces = min(capacity // length, MOST_PIECES)
+                    pieces = capacity // length
                     place = places[pieces] = places.get(pieces, -1) + 1
                     rows.append((doc_id, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), total, pieces, task, place))
                     start += length
@@ -120,7 +118,7 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], capacity: int = 102
     alone = placed.where("pieces = 1").select(*columns, "sequence_id", F.lit(0).cast("long").alias("offset"))
     before = Window.partitionBy("sequence_id").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     shared_rows = placed.where("pieces > 1").select(*columns, "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long").alias("offset"))
-    # Fewer than MOST_PIECES pieces of each class are left over, however many documents there are.
+    # Each class leaves over fewer pieces than fill a sequence, however many documents there are.
     left = numbered.where(F.col("number") >= whole).withColumn("all", F.lit(0)).groupBy("all").applyInArrow(
         _fill(capacity), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     )

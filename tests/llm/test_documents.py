@@ -18,6 +18,7 @@ from partnerlens.llm.near_duplicates import near_duplicates
 from partnerlens.llm.packing import SPLIT_PATTERN, cuts, pack_documents, read_ranks
 from partnerlens.llm.sharding import shard_documents, shard_tree, with_new_shard, with_shard
 from partnerlens.llm.toxicity import learn_toxicity, score_toxicity
+from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, shingles string, sketch string"
 ODD = [None, "", "   ", "one", "Two  words", "é ß 漢字\n\n  tabs\t", "x" * 3000, "same text here again", "same text here again"]
@@ -143,3 +144,10 @@ def test_languages_of_held_out_documents(spark):
     assert all(x.lang_pred == rows[x.doc_id][2] for x in predict_languages(docs, model).collect())
     odd = sorted(predict_languages(_docs(spark, [None, "", "12 34 !?", "bami"]), model).collect())
     assert [x.lang_pred for x in odd] == ["und", "und", "und", "aa"] and odd[0].score == 0
+
+
+def test_short_documents_fill_their_sequences(spark, ranks):
+    for words in (0, 2, 10, 99):
+        docs = spark.range(6000 if words < 99 else 600).select("id", F.repeat(F.lit(" word"), words).alias("text")).toDF("doc_id", "text")
+        tokens, sequences = pack_documents(docs, ranks).agg(F.sum("length"), F.countDistinct("sequence_id")).first()
+        assert sequences <= tokens / 1024 * 1.02 + 1
