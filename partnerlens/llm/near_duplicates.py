@@ -31,8 +31,9 @@ from partnerlens.llm.components import connected_components, saved
 from partnerlens.llm.words import WordScanner, mixed
 
 SKETCH = 32
-#: Sketch values that two documents at the threshold share at the very least (over four standard deviations).
-SHARED_AT_LEAST = 19
+#: Sketch values that two documents at the threshold share at the very least. If one contains the other,
+#: they share 25.6 of 32 with a standard deviation of 2.3; fewer than this in 7 of a million such pairs.
+SHARED_AT_LEAST = 15
 #: Classes of one list that are compared in one piece.
 BLOCK = 512
 #: Shingles that so many documents of a block share are counted pair by pair.

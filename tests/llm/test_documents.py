@@ -151,3 +151,10 @@ def test_short_documents_fill_their_sequences(spark, ranks):
         docs = spark.range(6000 if words < 99 else 600).select("id", F.repeat(F.lit(" word"), words).alias("text")).toDF("doc_id", "text")
         tokens, sequences = pack_documents(docs, ranks).agg(F.sum("length"), F.countDistinct("sequence_id")).first()
         assert sequences <= tokens / 1024 * 1.02 + 1
+
+
+def test_texts_that_contain_a_near_duplicate_are_found(spark):
+    # 400 of 500 shingles: a similarity of exactly 0.8.
+    words = "array_join(transform(sequence(1, if(id % 2 = 0, 404, 504)), i -> concat('w', id div 2, 'x', i)), ' ')"
+    docs = spark.range(0, 8000, 1, 8).selectExpr("id as doc_id", f"{words} as text")
+    assert near_duplicates(docs).where("component_id != doc_id - doc_id % 2").count() == 0
