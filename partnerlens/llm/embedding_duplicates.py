@@ -2,11 +2,10 @@
 
 Each half of the unit vectors has a codebook of its own; a pair of codewords
 names a cell of the product grid, and a vector is listed in the cell of its
-nearest codewords. To find a vector's partners, cells are visited in order of
-their distance from it, summed over the two halves. That distance is the one
-to the border of the cell, so once it is larger than two linked vectors can be
-apart, no link is left to find: the traversal reaches a recall of 1. Vectors
-of the visited cells are compared exactly.
+nearest codewords. The grid is small, so a vector's distance to the border of
+every cell is worked out, summed over the two halves. The vector visits all
+cells that are no farther than two linked vectors can be apart, so no link is
+missed. Vectors of the visited cells are compared exactly.
 """
 
 from __future__ import annotations
