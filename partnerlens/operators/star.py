@@ -32,8 +32,10 @@ FACT_ORDER_TIEBREAK = (
     "region",
 )
 
-# A campaign list longer than this is refused: the fact is never shuffled by campaign name.
+# A campaign list longer than this is not broadcast, but joined by shuffle.
 MAX_CAMPAIGNS = 100_000
+# Each campaign's rows are then dealt to so many parts.
+CAMPAIGN_PARTS = 32
 
 
 def _latest(columns: Sequence[str], order: Sequence[str]) -> F.Column:
@@ -89,12 +91,15 @@ def keyed_fact_rows(clean: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Clean rows with campaign names swapped for dimension keys, not yet numbered.
 
     A few campaign names cover all rows, so joining by shuffle would gather the
-    fact in as many tasks; the campaign list is broadcast once its length is checked.
+    fact in as many tasks; the campaign list is broadcast. A list too long for
+    that is joined by shuffle, with the rows of each name dealt to several tasks.
     """
-    if campaigns.limit(MAX_CAMPAIGNS + 1).count() > MAX_CAMPAIGNS:
-        raise ValueError(f"more than {MAX_CAMPAIGNS} campaigns: campaign names look like row data")
     names = campaigns.select("campaign_id", F.col("campaign_name").alias("campaign"))
-    return clean.join(F.broadcast(names), "campaign", "inner")
+    if campaigns.limit(MAX_CAMPAIGNS + 1).count() <= MAX_CAMPAIGNS:
+        return clean.join(F.broadcast(names), "campaign", "inner")
+    dealt = clean.withColumn("_part", F.pmod(F.xxhash64(*clean.columns), F.lit(CAMPAIGN_PARTS)).cast("int"))
+    names = names.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CAMPAIGN_PARTS - 1))))
+    return dealt.join(names, ["campaign", "_part"], "inner").drop("_part")
 
 
 def fact_performance(clean: DataFrame, campaigns: DataFrame, loaded_at) -> DataFrame:
