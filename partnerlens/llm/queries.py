@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from partnerlens.llm.byte_pairs import encode_documents
 from partnerlens.llm.embedding_duplicates import embedding_duplicates
+from partnerlens.llm.exact_duplicates import exact_duplicates
 from partnerlens.llm.language import learn_languages, predict_languages
 from partnerlens.llm.main_text import extract_main_text
+from partnerlens.llm.manifest import document_manifest
 from partnerlens.llm.near_duplicates import near_duplicates
 from partnerlens.llm.nearest_vectors import nearest_vectors
 from partnerlens.llm.packing import pack_documents, read_ranks
+from partnerlens.llm.ranked_search import ranked_search
 from partnerlens.llm.samples import held_out
 from partnerlens.llm.sharding import shard_documents, shard_tree
 from partnerlens.llm.toxicity import learn_toxicity, score_toxicity
@@ -90,3 +93,18 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents dealt to 16 shards by their ids, and where they go once there are 17."""
     law = F.lit("key").alias("law")
     return shard_documents(table(spark, data_dir, "documents"), shard_tree(SHARDS)).select("doc_id", "size", "text_crc32", law, "shard", "slot", "grown_shard")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for the words of each benchmark item."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), 10)
+
+
+def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are equal but for their blanks, and which one of each group stays."""
+    return exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def proven_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document; a fifth of the documents are altered first, which their proofs must show."""
+    return document_manifest(table(spark, data_dir, "documents"), held_out())

@@ -1,7 +1,8 @@
 """Words of whole text columns, found with array operations instead of a loop per word.
 
 A word is a run of bytes other than blank, tab, line feed, vertical tab, form
-feed and carriage return. A-Z count as a-z. Each word gets a 64-bit hash.
+feed and carriage return, or other than the bytes that a scanner is given.
+A-Z count as a-z. Each word gets a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -76,7 +77,9 @@ def _powers(count: int, base: int) -> np.ndarray:
 class WordScanner:
     """Scans columns of texts; keeps the power tables of its hash between calls."""
 
-    def __init__(self) -> None:
+    def __init__(self, between: np.ndarray = _SPACE) -> None:
+        """``between`` has, for each of the 256 bytes, whether it stands between words."""
+        self._between = between
         self._up = self._down = np.zeros(0, dtype=np.uint64)
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
@@ -87,7 +90,7 @@ class WordScanner:
 
     def _words(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         inside = np.zeros(len(data) + 2, dtype=bool)
-        inside[1:-1] = ~_SPACE[data]
+        inside[1:-1] = ~self._between[data]
         begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         cuts = np.unique(offsets[(offsets > 0) & (offsets < len(data))])
         begins[cuts] |= inside[1:-1][cuts]
