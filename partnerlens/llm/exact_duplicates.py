@@ -12,17 +12,23 @@ is dealt to several runs; the runs' best rows are sorted and compared once more.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.llm.components import saved
 
 #: What two equal texts may differ in.
-BLANKS = r"[\x20\x09-\x0D]+"
+BLANKS = " \t\n\v\f\r"
 #: Characters of a text that splitters hold besides its digest.
 BEGINNING = 32
 
 
+def without_blanks(text: Column) -> Column:
+    for blank in BLANKS:
+        text = F.replace(text, F.lit(blank), F.lit(""))
+    return text
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) of every row of ``docs``.
 
@@ -33,7 +39,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     null doc_id comes after all others. Only doc_id and text are read.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.length(text).alias("n_chars"), F.regexp_replace(text, BLANKS, "").alias("content"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.length(text).alias("n_chars"), without_blanks(text).alias("content"))
     rows = rows.withColumn("text_sha256", F.sha2("content", 256))
 
     # Fewer than two such texts for each range, so the list is safe to send to every task.
