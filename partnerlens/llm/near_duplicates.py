@@ -9,9 +9,10 @@ hashes. The steps:
    class looks only in the lists of its rarest values. Two similar sketches
    share so many values that these lists must hold both, while a passage that
    many otherwise different documents share is among the commonest values.
-3. Each class is compared with the smallest classes of its lists, so that a
-   list of many copies gives no more pairs than classes. The sketch of their
-   union estimates the similarity, and the full shingle sets confirm it.
+3. Each class is compared with the first and the smallest and largest classes
+   of its lists, so that a list of many copies gives no more pairs than classes.
+   The sketch of their union estimates the similarity, and the full shingle
+   sets confirm the best estimate of each class.
 4. Lists that still hold several components are compared block by block on the
    sets of all shingles, with hashes cut to 32 bits. A block returns only the
    links that join components, and the full hashes confirm those.
@@ -34,10 +35,15 @@ SKETCH = 32
 #: Sketch values that two documents at the threshold share at the very least. If one contains the other,
 #: they share 25.6 of 32 with a standard deviation of 2.3; fewer than this in 7 of a million such pairs.
 SHARED_AT_LEAST = 15
-#: Classes of one list that are compared in one piece.
-BLOCK = 512
+#: Classes of one list, and their shingles, that are compared in one piece.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 22
+#: Bits of the filter that keeps most unwanted texts out of a shuffle; it takes 4 MB at most.
+FILTER_BITS = 1 << 24
 #: Shingles that so many documents of a block share are counted pair by pair.
 FEW = 8
+#: Common shingles that cut hashes may at most feign in two sets of many thousands.
+FEIGNED = 3
+_NONE = np.uint64(2**64 - 1)
 _FACTORS = np.random.default_rng(11).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -90,18 +96,27 @@ def _setter(width: int, kind: type) -> Callable:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                found = [x.astype(kind).tobytes() for x in shingle_sets(width, scanner, part.column("text"))]
+                found = [np.unique(x.astype(kind)).tobytes() for x in shingle_sets(width, scanner, part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
     return run
 
 
-def estimated(left: np.ndarray, right: np.ndarray) -> float:
-    """Similarity of two sets by the smallest hashes of their union."""
-    union = np.union1d(left, right)
-    full = min(len(left), len(right)) >= SKETCH
-    union = union[:SKETCH] if full else union[union <= min(x[-1] for x in (left, right) if len(x) >= SKETCH)] if max(len(left), len(right)) >= SKETCH else union
-    return np.isin(union, np.intersect1d(left, right, assume_unique=True), assume_unique=True).mean() if len(union) else 0.0
+def estimated(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Similarity of sets by the smallest hashes of their union; sketches in rows of SKETCH, ended by the largest value if shorter."""
+    both = np.sort(np.concatenate([left, right], axis=1), axis=1)
+    # Past the end of a full sketch nothing is known of its set; a shorter one is the whole set.
+    known = both <= np.minimum(left[:, -1], right[:, -1])[:, None]
+    known &= both != _NONE
+    shared = np.zeros(both.shape, dtype=bool)
+    shared[:, 1:] = both[:, 1:] == both[:, :-1]
+    known &= np.cumsum(~shared, axis=1) <= SKETCH
+    return (known & shared).sum(1) / np.maximum((known & ~shared).sum(1), 1)
+
+
+def _rows(sketches: pa.Array) -> np.ndarray:
+    """Sketches of any length as rows of SKETCH values."""
+    return np.frombuffer(b"".join(x.ljust(8 * SKETCH, b"\xff") for x in sketches.to_pylist()), np.uint64).reshape(-1, SKETCH)
 
 
 def _maybe(similarity: float) -> float:
@@ -114,9 +129,8 @@ def _filter_pairs(similarity: float) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist()
-            keep = [estimated(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) >= least for x, y in zip(left, right, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found = estimated(_rows(batch.column("sketch_a")), _rows(batch.column("sketch_b")))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found)], names=["a", "b", "estimate"]).filter(pa.array(found >= least))
 
     return run
 
@@ -165,27 +179,35 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _link_block(percent: int) -> Callable:
-    """Links on the cut hashes between a block's documents; one for each two components that they join."""
+    """Links on the cut hashes between a block's documents; one for each two components that they join.
+
+    A pair that could owe its link to cut hashes joins nothing here, so that
+    no other link is left out for it; all such pairs are returned.
+    """
 
     def run(rows: pa.Table) -> pa.Table:
         doc, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
         out: list[tuple[int, int]] = []
         if len(doc) > 1 and component.min() != component.max():
             sets = [np.frombuffer(x.as_py(), np.uint32) for x in rows["shingles"]]
-            size = np.array([len(x) for x in sets])
-            common = _common(sets)
-            linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
-            linked &= component[:, None] > component[None, :]
+            size, common = np.array([len(x) for x in sets]), _common(sets)
+            both = size[:, None] + size[None, :]
+            other = component[:, None] > component[None, :]
+            linked = other & (100 * common >= percent * (both - common))
+            sure = other & (100 * (common - FEIGNED) >= percent * (both + 2 * FEIGNED - common))
             parent = {int(x): int(x) for x in component}
-            for i, j in zip(*np.nonzero(linked), strict=True):
-                x, y = int(component[i]), int(component[j])
+
+            def top(x: int) -> int:
                 while parent[x] != x:
                     x = parent[x]
-                while parent[y] != y:
-                    y = parent[y]
+                return x
+
+            for i, j in zip(*np.nonzero(sure), strict=True):
+                x, y = top(int(component[i])), top(int(component[j]))
                 if x != y:
                     parent[max(x, y)] = min(x, y)
                     out.append((int(doc[i]), int(doc[j])))
+            out += [(int(doc[i]), int(doc[j])) for i, j in zip(*np.nonzero(linked & ~sure), strict=True) if top(int(component[i])) != top(int(component[j]))]
         pairs = np.array(out, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -236,11 +258,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     lists = saved(_lists(classes, similarity), "lists")
     slim = classes.select("doc_id", "sketch")
 
-    leaders = lists.groupBy("value").agg(F.min("doc_id").alias("b"), F.min(F.struct("n_shingles", "doc_id")).alias("small"), F.max(F.struct("n_shingles", "doc_id")).alias("large"))
-    leaders = leaders.where("small.doc_id != large.doc_id").select("value", F.explode(F.array("b", "small.doc_id", "large.doc_id")).alias("b"))
-    first = lists.join(leaders, "value").where("doc_id != b").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-    first = first.join(slim.toDF("a", "sketch_a"), "a").join(slim.toDF("b", "sketch_b"), "b").mapInArrow(_filter_pairs(similarity), "a long, b long")
-    links = _confirmed(docs, saved(first, "pairs"), width, percent)
+    one = F.struct("n_shingles", "doc_id")
+    leaders = lists.groupBy("value").agg(F.min(F.struct("doc_id", "n_shingles")).alias("first"), F.min(one).alias("small"), F.max(one).alias("large")).where("small.doc_id != large.doc_id")
+    leaders = leaders.select("value", F.explode(F.array(F.struct("first.n_shingles", "first.doc_id"), "small", "large")).alias("other"))
+    first = lists.join(leaders, "value").where("doc_id != other.doc_id").where(100 * F.least("n_shingles", "other.n_shingles") >= percent * F.greatest("n_shingles", "other.n_shingles"))
+    first = first.select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct()
+    first = first.join(slim.toDF("a", "sketch_a"), "a").join(slim.toDF("b", "sketch_b"), "b").mapInArrow(_filter_pairs(similarity), "a long, b long, estimate double")
+    best = first.groupBy("a").agg(F.min(F.struct((-F.col("estimate")).alias("estimate"), "b")).alias("best")).select("a", "best.b")
+    links = _confirmed(docs, saved(best, "pairs"), width, percent)
     parts = connected_components(links)
 
     second = saved(_other_links(docs, lists, parts, width, percent), "links")
@@ -254,8 +279,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int, kind: type = np.uint64) -> DataFrame:
-    """The shingle sets of the documents in ``wanted``, each hash as a ``kind``; only their texts are shuffled."""
-    return saved(docs.join(wanted.distinct(), "doc_id", "left_semi").mapInArrow(_setter(width, kind), "doc_id long, shingles binary"), "sets")
+    """The shingle sets of the documents in ``wanted``, each hash as a ``kind``.
+
+    A bit for each hash of a wanted doc_id tells which texts can be left out
+    before the rest is shuffled to the exact join.
+    """
+    wanted = wanted.distinct()
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
+    maybe = docs.withColumn("bit", bit).join(F.broadcast(words), F.floor(F.col("bit") / 64) == F.col("word")).where("getbit(bits, cast(bit % 64 as int)) = 1").select("doc_id", "text")
+    return saved(maybe.join(wanted, "doc_id").mapInArrow(_setter(width, kind), "doc_id long, shingles binary"), "sets")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -265,20 +298,29 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> D
     return both.mapInArrow(_confirm(percent), "a long, b long")
 
 
-def _other_links(docs: DataFrame, lists: DataFrame, parts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between documents of lists that still hold several components, found block by block."""
-    members = lists.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _blocks(members: DataFrame) -> DataFrame:
+    """``members`` of lists with several components, in blocks ``x``, ``y`` where each two members of a list meet."""
     found = members.groupBy("value").agg(
-        F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members")
+        F.count("*").alias("rows"),
+        F.sum("n_shingles").alias("shingles"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"),
     )
     # Lists of the same documents would only repeat the work.
-    found = found.where("low != high").groupBy("rows", "members").agg(F.min("value").alias("value"))
-    found = found.select("value", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
+    found = found.where("low != high").groupBy("rows", "shingles", "members").agg(F.min("value").alias("value"))
+    count = F.greatest(F.ceil(F.col("rows") / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # Each two parts of a list meet in one block; the parts of a list that fits one block are the same.
-    rows = saved(members.join(found, "value").withColumn("own", own), "members")
+    rows = members.join(found.select("value", count.alias("blocks")), "value").withColumn("own", own)
+    # The parts of a list that fits one block are the same.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("blocks = 1 or own != other")
-    rows = rows.select("value", "doc_id", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    return rows.select("value", "doc_id", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+
+
+def _other_links(docs: DataFrame, lists: DataFrame, parts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents of lists that still hold several components, found block by block."""
+    members = lists.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rows = saved(_blocks(saved(members, "members")), "blocks")
     sets = _sets(docs, rows.select("doc_id"), width, np.uint32)
     links = rows.join(sets, "doc_id").groupBy("value", "x", "y").applyInArrow(_link_block(percent), "a long, b long").distinct()
     return _confirmed(docs, saved(links, "pairs"), width, percent)
