@@ -3,7 +3,8 @@
 Each language has a probability for every piece of one public vocabulary. A
 word can be cut into pieces in many ways; its probability in a language is the
 sum over all of them, which a forward pass over the word's bytes gives. The
-piece probabilities come from the same sums by expectation maximisation.
+piece probabilities come from the same sums by expectation maximisation, whose
+counts the tasks add up over the words of the sampled documents.
 """
 
 from __future__ import annotations
@@ -18,17 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partnerlens.llm.components import saved
 from partnerlens.llm.judged import rows_without
 from partnerlens.llm.samples import balanced_sample, held_out
 from partnerlens.llm.words import WordScanner, WordValues
 
-#: Documents of each language, and distinct words of all, that the probabilities are learned from.
-TRAINING_DOCUMENTS, TRAINING_WORDS = 600, 200_000
+#: Documents of each language that the probabilities are learned from, all their words included.
+TRAINING_DOCUMENTS = 600
 ROUNDS = 4
-LONGEST_PIECE = 12
+#: Words of so many bytes are summed together with others, and so many at a time; longer words one by one.
+TOGETHER, AT_A_TIME = 100, 8192
 UNKNOWN = "und"
-#: Runs of letters; a run of more than 24 is cut.
-_LETTERS = re.compile(r"[^\W\d_]{1,24}")
+_LETTERS = re.compile(r"[^\W\d_]+")
+#: Pieces that can stand in a word in lower case, after its leading blank or not.
+_IN_WORDS = re.compile(rb" ?[a-z\x80-\xff]*")
 
 
 def read_pieces(path: str) -> list[bytes]:
@@ -49,7 +53,8 @@ class Pieces:
     _BITS = np.uint64(64 - 22)
 
     def __init__(self, pieces: list[bytes]) -> None:
-        self.count = len(pieces)
+        pieces = [piece for piece in pieces if _IN_WORDS.fullmatch(piece)]
+        self.count, self.longest = len(pieces), max(map(len, pieces))
         hashes = np.array([self._hash(piece) for piece in pieces], dtype=np.uint64)
         self._number = np.argsort(hashes).astype(np.int32)
         self._hashes = hashes[self._number]
@@ -65,9 +70,9 @@ class Pieces:
     def between(self, data: np.ndarray) -> np.ndarray:
         """For words in the columns of ``data``: the piece from each start of each size, or ``count`` for none."""
         high, words = data.shape
-        table = np.full((high + 1, LONGEST_PIECE + 1, words), self.count, dtype=np.int32)
+        table = np.full((high + 1, min(self.longest, high) + 1, words), self.count, dtype=np.int32)
         hashes = np.zeros((high + 1, words), dtype=np.uint64)
-        for size in range(1, min(LONGEST_PIECE, high) + 1):
+        for size in range(1, table.shape[1]):
             hashes = hashes[:-1] * self._BASE + data[size - 1 :] + np.uint64(1)
             start, word = np.nonzero(self._maybe[(hashes * self._SPREAD) >> self._BITS])
             wanted = hashes[start, word]
@@ -78,15 +83,19 @@ class Pieces:
 
 
 class Segmentations:
-    """All ways to cut words into pieces, as the number of the piece between any two positions."""
+    """All ways to cut words into pieces, as the number of the piece between any two positions.
+
+    Holds words of up to TOGETHER bytes; ``longer`` has the places of others.
+    """
 
     def __init__(self, pieces: Pieces, words: list[str]) -> None:
         self.count = len(words)
         encoded = [b" " + word.encode() for word in words]
         self.groups = []
         lengths = np.array([len(x) for x in encoded], dtype=np.int64)
+        self.longer = np.flatnonzero(lengths > TOGETHER)
         low = 0
-        for high in (6, 9, 13, 20, 40, 100):
+        for high in (6, 9, 13, 20, 40, TOGETHER):
             rows = np.flatnonzero((lengths > low) & (lengths <= high))
             low = high
             if len(rows):
@@ -99,7 +108,7 @@ class Segmentations:
         sums = np.zeros((table.shape[0], table.shape[2], chances.shape[1]))
         sums[0] = 1
         for end in range(1, table.shape[0]):
-            for size in range(1, min(LONGEST_PIECE, end) + 1):
+            for size in range(1, min(table.shape[1] - 1, end) + 1):
                 sums[end] += sums[end - size] * chances[table[end - size, size]]
         return sums
 
@@ -112,25 +121,47 @@ class Segmentations:
         return out
 
     def expected(self, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in each language's words, ``weights`` being the words' counts."""
-        counts = np.zeros_like(chances)
+        """How often each piece is expected in the words, each ``weights`` times, by one language's ``chances``."""
+        counts = np.zeros(len(chances))
         for rows, lengths, table in self.groups:
-            sums = self._forward(table, chances)
+            sums = self._forward(table, chances[:, None])[:, :, 0]
             back = np.zeros_like(sums)
             total = np.maximum(sums[lengths, np.arange(len(rows))], 1e-300)
             back[lengths, np.arange(len(rows))] = weights[rows] / total
             for start in range(table.shape[0] - 2, -1, -1):
-                for size in range(1, min(LONGEST_PIECE, table.shape[0] - 1 - start) + 1):
+                for size in range(1, min(table.shape[1] - 1, table.shape[0] - 1 - start) + 1):
                     found = np.flatnonzero(table[start, size] < len(chances) - 1)
                     piece = table[start, size, found]
                     part = back[start + size, found] * chances[piece]
                     back[start, found] += part
-                    part *= sums[start, found]
-                    for language in range(counts.shape[1]):
-                        counts[:, language] += np.bincount(piece, part[:, language], len(counts))
+                    counts += np.bincount(piece, part * sums[start, found], len(counts))
         return counts
 
 
+def long_word_logs(pieces: Pieces, word: str, chances: np.ndarray) -> np.ndarray:
+    """Log probability of a word of any length in each language, in memory that does not grow with it."""
+    data = np.frombuffer(b" " + word.encode(), dtype=np.uint8).astype(np.uint64)
+    high = pieces.longest
+    # The sums for the last positions, the latest first; they are scaled up again as they fall.
+    sums, logs = np.zeros((high, chances.shape[1])), np.zeros(chances.shape[1])
+    sums[0] = 1
+    for first in range(0, len(data), 4096):
+        # For each end in this part: the piece of each size that ends there.
+        ends = np.arange(first + 1, min(first + 4096, len(data)) + 1)
+        places = ends[None, :] - np.arange(high, 0, -1)[:, None]
+        windows = pieces.between(np.where(places >= 0, data[np.maximum(places, 0)], np.uint64(0)))
+        ending = np.stack([windows[high - size, size] for size in range(1, high + 1)])
+        for column in range(len(ends)):
+            total = (sums * chances[ending[:, column]]).sum(0)
+            sums[1:] = sums[:-1].copy()
+            sums[0] = total
+            if column % 16 == 15:
+                top = np.maximum(sums.max(0), 1e-300)
+                sums /= top
+                logs += np.log(top)
+    return logs + np.log(np.maximum(sums[0], 1e-300))
+
+
 class LanguageModel:
     """Piece probabilities of the learned languages."""
 
@@ -140,7 +171,14 @@ class LanguageModel:
     def values(self, words: list[str]) -> np.ndarray:
         """For each word: its log probability in each language, and 1 if it has a letter."""
         runs = [letter_runs(word) for word in words]
-        logs = Segmentations(self.pieces, [run for found in runs for run in found]).logs(self.chances)
+        flat = [run for found in runs for run in found]
+        logs = np.zeros((len(flat), len(self.languages)))
+        for first in range(0, len(flat), AT_A_TIME):
+            part = flat[first : first + AT_A_TIME]
+            ways = Segmentations(self.pieces, part)
+            logs[first : first + len(part)] = ways.logs(self.chances)
+            for row in ways.longer:
+                logs[first + row] = long_word_logs(self.pieces, part[row], self.chances)
         out = np.zeros((len(words), len(self.languages) + 1), dtype=np.float32)
         owner = np.repeat(np.arange(len(words)), [len(x) for x in runs])
         np.add.at(out[:, :-1], owner, logs)
@@ -160,30 +198,48 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _expect(pieces: Pieces, languages: list[str], chances: np.ndarray) -> Callable:
+    """How often a task's words are expected to hold each piece, by language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(chances.shape)
+        for batch in batches:
+            langs, words = np.array(batch.column("lang").to_pylist(), dtype=object), batch.column("word").to_pylist()
+            weights = batch.column("n").to_numpy().astype(float)
+            for number, lang in enumerate(languages):
+                rows = np.flatnonzero(langs == lang)
+                for first in range(0, len(rows), AT_A_TIME):
+                    part = rows[first : first + AT_A_TIME]
+                    counts[:, number] += Segmentations(pieces, [words[row] for row in part]).expected(chances[:, number], weights[part])
+        piece, number = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(piece, pa.int64()), pa.array(number, pa.int64()), pa.array(counts[piece, number])], names=["piece", "language", "n"])
+
+    return run
+
+
 def learn_languages(docs: DataFrame, vocabulary: str) -> LanguageModel:
     """Piece probabilities from the documents that have text and ``lang`` and are not held out.
 
     ``vocabulary`` is the path of a public rank file; its pieces are fixed, only
-    their probabilities are learned here, from a sample of bounded size.
+    their probabilities are learned here, from all words of TRAINING_DOCUMENTS
+    documents of each language. Words of over TOGETHER bytes teach nothing.
     """
     known = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
     counted = balanced_sample(known, "lang", TRAINING_DOCUMENTS).select("lang", "text").mapInArrow(_count_words, "lang string, word string, n long")
-    rows = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "word").limit(TRAINING_WORDS).collect()
-    languages = sorted({row.lang for row in rows})
-    words = sorted({row.word for row in rows})
-    place = {word: i for i, word in enumerate(words)}
-    weights = np.zeros((len(words), len(languages)))
-    for row in rows:
-        weights[place[row.word], languages.index(row.lang)] = row.n
+    counted = saved(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
+    languages = sorted(row.lang for row in counted.select("lang").distinct().collect())
     pieces = Pieces(read_pieces(vocabulary))
-    ways = Segmentations(pieces, words)
     chances = np.full((pieces.count + 1, len(languages)), 1 / pieces.count)
     chances[-1] = 0
-    for _ in range(ROUNDS):
-        counts = ways.expected(chances, weights) + 0.01
-        counts[-1] = 0
-        chances = counts / counts.sum(0)
+    for _ in range(ROUNDS if languages else 0):
+        parts = counted.mapInArrow(_expect(pieces, languages, chances), "piece long, language long, n double")
+        # At most one row for each piece and language.
+        found = parts.groupBy("piece", "language").agg(F.sum("n").alias("n")).toArrow()
+        chances = np.full(chances.shape, 0.01)
+        chances[found["piece"].to_numpy(), found["language"].to_numpy()] += found["n"].to_numpy()
+        chances[-1] = 0
+        chances /= chances.sum(0)
     return LanguageModel(languages, pieces, chances)
 
 
