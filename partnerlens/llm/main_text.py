@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 #: Content that is never text of the page.
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*)([^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*)|[!?][^>]*)>""")
+#: A quote opens a value only right after an equals sign. Nothing in a tag is matched twice, so its length does not matter.
+_TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)|[!?][^>]*+)>""")
+#: Where a tag begins that the end of the page cuts off.
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: The number at the end of names like "comment-17".
 _NUMBER = re.compile(r"[-_]*\d+$")
@@ -99,7 +102,9 @@ def _without_doubtful(root: Block, holders: dict[str, set[int]]) -> None:
 
 def parse(page: str) -> Block:
     """The tree of a page's blocks, without those that never hold article text."""
-    page = _HIDDEN.sub(" ", page)
+    last = page.rfind(">") + 1
+    cut = _UNFINISHED.search(page, last)
+    page = _HIDDEN.sub(" ", page[: cut.start()] if cut else page)
     root = Block("html")
     stack, text, link, dropped, at = [root], [], False, [], 0
     holders: dict[str, set[int]] = {}

@@ -103,3 +103,12 @@ def test_names_drop_only_what_is_not_the_article():
     comments = "<div id=comments><h3>Comments</h3>" + "<p class=comment-7>A reader writes more than the article has.</p>" * 9 + "</div>"
     around = "<div class='site_footer'><p>All about this site.</p></div><form><p>Write to us.</p></form>"
     assert main_text(f"<div>{article}{comments}{around}</div>").split("\n\n") == wanted
+
+
+def test_quotes_and_length_of_tags_lose_no_text():
+    article = "<p>First part.</p><p><a title=it's href=/x>Second</a> part, don't lose it.</p><p class=\"x\"\">Third part.</p><p title='a > b'>Fourth part.</p>"
+    assert main_text(f"<article>{article}</article>").split("\n\n") == ["First part.", "Second part, don't lose it.", "Third part.", "Fourth part."]
+    # Made-up broken markup of a megabyte each.
+    for broken in ("<a " + "'\"" * 500_000, "<a " + "x='" * 330_000, "<a <script " * 90_000, "<a x=" * 200_000, "<!" * 500_000):
+        assert main_text(f"<p>Text.</p>{broken}") == "Text."
+        assert main_text(f"<p>Text.</p>{broken}><p>More.</p>").startswith("Text.")
