@@ -25,12 +25,15 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, _PARTS, 1), _UPPER, _LOWER), F.regexp_extract(url, _PARTS, 2)
 
 
-def canonical_forms(host: str, path: str) -> Column:
-    """Every host suffix at a dot with every path start at a slash, and with the whole path."""
-    labels, folders = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.when(F.size(folders) > 1, F.transform(F.sequence(F.lit(1), F.size(folders) - 1), lambda i: F.concat(F.array_join(F.slice(folders, F.lit(1), i), "/"), F.lit("/"))))
-    paths = F.array_distinct(F.concat(F.coalesce(starts, F.array().cast("array<string>")), F.array(F.lit(""), F.col(path))))
+def canonical_forms(host: str, path: str, labels: int, folders: int) -> Column:
+    """Every host suffix of up to ``labels`` labels with every path start at one of the first ``folders`` slashes, and with the whole path if it has no more."""
+    hosts = F.array_distinct(F.array(*(F.substring_index(host, ".", -count) for count in range(1, labels + 1))))
+    parts = F.split(path, "/", folders + 2)
+    deepest = F.least(F.size(parts) - 1, F.lit(folders))
+    starts = F.when(deepest > 0, F.transform(F.sequence(F.lit(1), deepest), lambda i: F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/"))))
+    whole = F.when(F.size(parts) <= folders + 1, F.array(F.col(path)))
+    none = F.array().cast("array<string>")
+    paths = F.array_distinct(F.concat(F.coalesce(starts, none), F.array(F.lit("")), F.coalesce(whole, none)))
     return F.when(F.col(host) != "", F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p)))))
 
 
@@ -74,7 +77,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     rules = rules.where("rule is not null").groupBy("rule").agg(F.min("verdict").alias("verdict"))
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
-    rows = rows.withColumn("forms", F.coalesce(possibly_listed(canonical_forms("host", "path"), rules), F.array().cast("array<string>")))
+    # No longer form of a page can be a rule.
+    labels = F.size(F.split(F.substring_index("rule", "/", 1), r"\."))
+    longest = rules.agg(F.max(labels), F.max(F.size(F.split("rule", "/")) - 1)).first()
+    forms = canonical_forms("host", "path", *(x or 1 for x in longest))
+    rows = rows.withColumn("forms", F.coalesce(possibly_listed(forms, rules), F.array().cast("array<string>")))
     none = F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict")
     missed = rows.where(F.size("forms") == 0).select("page_id", "host", "path", *none)
     hits = rows.where(F.size("forms") > 0).withColumn("row", F.monotonically_increasing_id())

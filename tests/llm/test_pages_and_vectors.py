@@ -112,3 +112,22 @@ def test_quotes_and_length_of_tags_lose_no_text():
     for broken in ("<a " + "'\"" * 500_000, "<a " + "x='" * 330_000, "<a <script " * 90_000, "<a x=" * 200_000, "<!" * 500_000):
         assert main_text(f"<p>Text.</p>{broken}") == "Text."
         assert main_text(f"<p>Text.</p>{broken}><p>More.</p>").startswith("Text.")
+
+
+def test_rules_equal_a_plain_search_for_pages_of_any_depth(spark):
+    rules = {"net/": "block", "a.net/en/": "allow", "b.a.net/en/x/": "block", "c.org": "block", "c.org/y": "allow"}
+    hosts = ["net", "a.net", "b.a.net", "z.b.a.net", "xa.net", "c.org", ".c.org", "corg", "." * 300 + "net", "A.NET"]
+    paths = ["", "/", "/en", "/en/", "/en/x/", "/en/x/1", "/y", "/y/", "/en" * 1000, "//", "/en//x/"]
+    urls = [f"http://{host}{path}{end}" for host in hosts for path in paths for end in ("", "?/en/", "#a")]
+    urls.append("http://a.net/en" + "/x" * 500_000)
+    found = judge_urls(spark.createDataFrame(enumerate(urls), "page_id long, url string"), spark.createDataFrame(rules.items(), "rule string, verdict string"))
+    for row in found.collect():
+        host, path = row.host, row.path
+        assert urls[row.page_id].lower().startswith(f"http://{host}{path}")
+        fits = []
+        for rule in rules:
+            own, slash, rest = rule.partition("/")
+            if (host == own or host.endswith("." + own)) and ((slash + rest).endswith("/") and path.startswith(slash + rest) or path == slash + rest or not slash):
+                fits.append(rule)
+        best = max(fits, key=len, default=None)
+        assert (row.rule, row.verdict) == (best, rules.get(best, "allow")), (host[:50], path[:50])
