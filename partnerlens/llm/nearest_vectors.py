@@ -4,7 +4,8 @@ The vectors are dealt to blocks of bounded size, and each block gets a forest
 of its own. A query descends all trees of a block through one shared priority
 queue, which always continues at the branch whose dividing planes lie nearest
 to the query, whatever its tree. Once the leaves reached hold the wanted share
-of the block, their vectors are ranked by their exact inner product.
+of the block, their vectors are ranked by their exact inner product. One matrix
+product for many queries tells which of them can be among the nearest at all.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from partnerlens.llm.components import saved
 from partnerlens.llm.vectors import matrices, usable_rows
 
-TREES = 24
-LEAF = 128
+TREES = 12
+LEAF = 256
 #: Vectors that share one forest, and queries that search it in one task.
-BLOCK, QUERIES = 8192, 2048
+BLOCK, QUERIES = 8192, 16_384
+#: Queries whose products with a block are held at once.
+TOGETHER = 256
 
 
 class Forest:
@@ -54,10 +57,9 @@ class Forest:
         self.leaves.append(rows)
         return -len(self.leaves)
 
-    def search(self, query: np.ndarray, share: float) -> np.ndarray:
-        """Rows in the leaves nearest to ``query`` that together hold ``share`` of all rows."""
+    def search(self, along: list[float], share: float) -> np.ndarray:
+        """Marks the rows in the leaves nearest to a query that together hold ``share`` of all; ``along`` has its products with the planes' normals."""
         seen = np.zeros(len(self.points), dtype=bool)
-        along = (self.normals @ query).tolist()
         queue = [(0.0, root) for root in self.roots]
         wanted, checked = share * len(self.points), 0
         while queue:
@@ -70,9 +72,24 @@ class Forest:
                 node = near
             seen[self.leaves[-1 - node]] = True
             checked += 1
-            if checked % 8 == 0 and seen.sum() >= wanted:
+            if checked % 4 == 0 and np.count_nonzero(seen) >= wanted:
                 break
-        return np.flatnonzero(seen)
+        return seen
+
+
+def nearest_rows(points: np.ndarray, query: np.ndarray, seen: np.ndarray, rough: np.ndarray, slack: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` rows seen of largest inner product with their scores, equal ones in their order.
+
+    ``rough`` has the products but for a rounding error below ``slack``. Only
+    rows that it could put among the nearest are multiplied again, each in the
+    same way, so that equal vectors score alike.
+    """
+    rows = np.flatnonzero(seen)
+    if len(rows) > count:
+        rows = rows[~(rough[rows] < np.partition(rough[rows], -count)[-count] - 2 * slack)]
+    scores = (points[rows] * query).sum(1)
+    best = np.argsort(-scores, kind="stable")[:count]
+    return rows[best], scores[best]
 
 
 def _search(count: int, share: float) -> Callable:
@@ -82,17 +99,18 @@ def _search(count: int, share: float) -> Callable:
         ((_, points),) = matrices(rows["embedding"])
         order = np.argsort(ids[~queries], kind="stable")
         members, member_ids = points[~queries][order], ids[~queries][order]
-        forest = Forest(members, int(member_ids[0]) & 0xFFFF) if len(members) else None
-        for query_id, query in zip(ids[queries], points[queries], strict=True):
-            if forest is None:
-                break
-            found = forest.search(query, share)
-            found = found[member_ids[found] != query_id]
-            scores = (members[found] * query).sum(1)
-            # Equal scores keep the order of ids.
-            best = np.argsort(-scores, kind="stable")[:count]
-            for column, values in zip(out, (np.full(len(best), query_id), member_ids[found][best], scores[best]), strict=True):
-                column.append(values)
+        asked, asked_ids = points[queries], ids[queries]
+        forest = Forest(members, int(member_ids[0]) & 0xFFFF) if len(members) and len(asked) else None
+        # Far above what adding up the products in another order can change.
+        slack = 1e-14 * points.shape[1] * np.sqrt((members**2).sum(1).max(initial=0)) * np.sqrt((asked**2).sum(1))
+        for first in range(0, len(asked) if forest else 0, TOGETHER):
+            part = asked[first : first + TOGETHER]
+            along, rough = part @ forest.normals.T, part @ members.T
+            for row, (planes, products) in enumerate(zip(along.tolist(), rough, strict=True), first):
+                seen = forest.search(planes, share) & (member_ids != asked_ids[row])
+                found, scores = nearest_rows(members, asked[row], seen, products, slack[row], count)
+                for column, values in zip(out, (np.full(len(found), asked_ids[row]), member_ids[found], scores), strict=True):
+                    column.append(values)
         query_ids, found_ids, scores = (np.concatenate(x) if x else np.zeros(0, kind) for x, kind in zip(out, (np.int64, np.int64, np.float64), strict=True))
         return pa.table({"query_id": query_ids, "vec_id": found_ids, "score": scores})
 
