@@ -149,8 +149,8 @@ def validate_rows(
     )
 
 
-def clean_rows(validated: DataFrame) -> DataFrame:
-    """Rows that passed every rule, typed, standardized and with labels filled.
+def clean_rows(validated: DataFrame, *keep: str) -> DataFrame:
+    """Rows that passed every rule, typed, standardized and with labels filled; ``keep`` names further columns.
 
     Repeats and rows sharing a row_id are all kept, as are negative amounts
     and commission above revenue; those are reported by the quality checks.
@@ -169,6 +169,7 @@ def clean_rows(validated: DataFrame) -> DataFrame:
         F.col("std_device_type").alias("device_type"),
         F.col("std_region").alias("region"),
         "received_at",
+        *keep,
     )
 
 

@@ -84,7 +84,8 @@ def half_period_averages(fact: DataFrame, mode: str = DAY_MIDPOINT) -> DataFrame
     )
 
 
-def _classified(sums: DataFrame, at_risk_below: float, growing_above: float) -> DataFrame:
+def classified(sums: DataFrame, at_risk_below: float, growing_above: float, *keep: str) -> DataFrame:
+    """Averages, change and health segment of partners from their halves' sums; ``keep`` names further columns to keep."""
     # Unrounded comparison: second/n2 < r * first/n1  <=>  second*n1 < r*first*n2,
     # with r as an exact ratio of integers so that nothing is rounded.
     n1 = "CAST(first_months AS DECIMAL(20,0))"
@@ -101,6 +102,7 @@ def _classified(sums: DataFrame, at_risk_below: float, growing_above: float) ->
     pct = ratio_half_up(f"(second_sum * {n1} - first_sum * {n2}) * 100", f"first_sum * {n2}", 1)
     return sums.select(
         "partner_id",
+        *keep,
         mean_half_up("first_sum", "first_months").alias("first_half_avg_monthly_revenue"),
         mean_half_up("second_sum", "second_months").alias("second_half_avg_monthly_revenue"),
         pct.alias("pct_change"),
@@ -122,9 +124,9 @@ def partner_health(
     partner between segments. Sorted by pct_change (NULLs last), then id.
     """
     sums = half_period_sums(monthly_partner_revenue(fact), mode)
-    classified = _classified(sums, at_risk_below, growing_above)
+    segments = classified(sums, at_risk_below, growing_above)
     return (
-        classified.join(partner_dim, "partner_id", "inner")
+        segments.join(partner_dim, "partner_id", "inner")
         .select(
             "partner_id",
             "partner_name",

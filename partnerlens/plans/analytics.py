@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partnerlens.operators import changes
 from partnerlens.operators import health as H
 from partnerlens.operators import reports as R
-from partnerlens.sources.tables import read_table
+from partnerlens.operators.cube import performance_cube as cube
+from partnerlens.operators.outliers import implausible_revenue_rows as implausible_rows
+from partnerlens.sources.tables import read_star, read_table
 
 HEALTH_COLUMNS = (
     "partner_name",
@@ -135,3 +138,23 @@ def campaign_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def commission_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly commission rate per partner against its trailing three months."""
     return R.commission_rate_drift(_fact(spark, data_dir))
+
+
+def implausible_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with more than 50 times their partner's typical revenue."""
+    return implausible_rows(_fact(spark, data_dir))
+
+
+def performance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The program's figures by month, partner type, campaign, device and region, with all subtotals."""
+    return cube(*read_star(spark, data_dir))
+
+
+def health_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners that moved to another health segment as each month's data came in."""
+    return changes.health_segment_changes(_fact(spark, data_dir), _partners(spark, data_dir))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What made up each month's change in program revenue."""
+    return changes.monthly_revenue_bridge(_fact(spark, data_dir), _partners(spark, data_dir))

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partnerlens.operators import changes
 from partnerlens.operators import cleaning as C
 from partnerlens.operators import profiling as P
 from partnerlens.operators import star as S
@@ -123,3 +124,8 @@ def fact_performance(spark: SparkSession, data_dir: str, loaded_at: dt.datetime
 def partner_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partners whose name or type changes across clean rows."""
     return S.partner_name_changes(_clean(spark, data_dir))
+
+
+def dim_partner_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a partner's name and type, and when it was valid."""
+    return changes.dim_partner_history(_clean(spark, data_dir))
