@@ -2,15 +2,15 @@
 
 A word's bytes are merged pair by pair, always the pair whose joint bytes have
 the lowest rank, until no pair is in the vocabulary. That fold runs on distinct
-words: the most frequent words of the whole table are folded once and sent to
-all tasks as a dictionary of bounded size; of the others, each text folds its
-own distinct ones. No text is shuffled. Decoding joins the byte pieces that
-the ids stand for.
+words: words that are frequent in a sample of the texts are folded once and sent
+to all tasks as a dictionary of bounded size. It only saves work; the words that
+it lacks are folded where they stand. No text is shuffled. Decoding joins the
+byte pieces that the ids stand for.
 """
 
 from __future__ import annotations
 
-import hashlib
+import heapq
 import json
 from collections.abc import Callable, Iterator
 
@@ -23,8 +23,14 @@ from pyspark.sql import functions as F
 from partnerlens.llm.components import saved
 from partnerlens.llm.packing import SPLIT_PATTERN
 
-#: Distinct words in the dictionary that every task holds.
-DICTIONARY_WORDS = 300_000
+#: Distinct words in the dictionary that every task holds, at most, and the share of texts they are counted in, one in so many.
+DICTIONARY_WORDS, SAMPLED = 100_000, 16
+#: A word of more bytes is merged with a queue, as a fold over it would copy it for each merge.
+LONG_WORD = 256
+#: Texts that a task looks up at a time.
+ROWS = 1024
+
+
 class RankMap:
     """The rank of every two tokens' joint bytes, as a literal that column expressions can look up.
 
@@ -57,15 +63,21 @@ class RankMap:
         self._shifts = self._literal(shifts, "int")
         self._keys, self._ranks = self._literal([x[0] for x in found], "bigint"), self._literal([x[1] for x in found], "int")
         self._bytes = self._literal([ranks[bytes([value])] for value in range(256)], "int")
+        tokens = {rank: token.decode("latin-1") for token, rank in ranks.items()}
+        self._tokens_text = self._literal([tokens.get(rank) for rank in range(self._tokens)], "string")
 
     @staticmethod
-    def _literal(values: list[int | None], kind: str) -> Column:
+    def _literal(values: list, kind: str) -> Column:
         return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
     def of_bytes(self, word: Column) -> Column:
         """The token ids of a binary's single bytes."""
         return F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.get(self._bytes, F.ascii(byte)))
 
+    def decoded(self, ids: Column) -> Column:
+        """The bytes that token ids stand for, each byte as the character of its number."""
+        return F.array_join(F.transform(ids, lambda x: F.get(self._tokens_text, x)), "")
+
     def of_pair(self, left: Column, right: Column) -> Column:
         """The rank of two tokens' joint bytes, null if they have none."""
 
@@ -112,67 +124,87 @@ def merged(word: Column, ranks: RankMap) -> Column:
     return F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), start, step)["ids"]
 
 
+def merged_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one word of any length: the next pair to merge comes from a queue."""
+    # Tokens by their start: where each ends, and where the one before it starts.
+    ends, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
+    queue: list[tuple[int, int, int]] = []
+
+    def offer(start: int) -> None:
+        if start >= 0 and ends[start] < len(word):
+            end = ends[ends[start]]
+            rank = ranks.get(word[start:end])
+            if rank is not None:
+                heapq.heappush(queue, (rank, start, end))
+
+    for start in range(len(word)):
+        offer(start)
+    while queue:
+        _, start, end = heapq.heappop(queue)
+        middle = ends[start]
+        if 0 < middle < end and ends[middle] == end:
+            ends[start], ends[middle] = end, 0
+            before[end] = start
+            offer(before[start])
+            offer(start)
+    found, start = [], 0
+    while start < len(word):
+        found.append(ranks[word[start : ends[start]]])
+        start = ends[start]
+    return found
+
+
 def _frequent(pieces: DataFrame, ranks: RankMap) -> pa.Table:
-    """The most frequent words of the table with their ids: at most DICTIONARY_WORDS of at most 64 bytes."""
-    counts = saved(pieces.select(F.explode("pieces").alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("octet_length(word) <= 64"), "words")
-    least, room = 1, DICTIONARY_WORDS
-    for row in counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect():
+    """Frequent words with their ids and what these decode to: at most DICTIONARY_WORDS of at most 64 bytes."""
+    sample = pieces.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    counts = sample.select(F.explode("pieces").alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("octet_length(word) <= 64")
+    counts = saved(counts.select("word", F.floor(F.log(F.col("n")) * 8).alias("size")), "words")
+    least, room = 0, DICTIONARY_WORDS
+    for row in counts.groupBy("size").agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect():
         room -= row.words
         if room < 0:
-            least = row.n + 1
+            least = row["size"] + 1
             break
-    words = counts.where(F.col("n") >= least).select("word")
-    return words.select("word", merged(F.col("word").cast("binary"), ranks).alias("ids")).toArrow()
+    words = counts.where(F.col("size") >= least).select("word", merged(F.col("word").cast("binary"), ranks).alias("ids"))
+    words = saved(words, "folded")
+    return words.select("word", F.array_join("ids", " ").alias("ids"), ranks.decoded(F.col("ids")).alias("decoded"), F.size("ids").alias("n")).toArrow()
 
 
-def _rare(known: Callable[[], pa.Table]) -> Callable:
-    """Adds each text's distinct words that the dictionary lacks."""
+def _look_up(known: Callable[[], tuple[pa.Table, dict[bytes, int]]]) -> Callable:
+    """Replaces each text's known words, run by run, and leaves the words between the runs to be folded."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = known()["word"].combine_chunks()
+        table, ranks = known()
+        words, ids, decoded = (table[name].combine_chunks() for name in ("word", "ids", "decoded"))
+        sizes = table["n"].to_numpy()
         for batch in batches:
-            pieces = batch.column("pieces")
-            flat = pieces.flatten()
-            missing = pc.is_null(pc.index_in(flat, value_set=words)).to_numpy(zero_copy_only=False)
-            owner = np.repeat(np.arange(len(pieces)), pc.list_value_length(pieces).to_numpy(zero_copy_only=False))[missing]
-            rare: list[set[str]] = [set() for _ in range(len(pieces))]
-            for row, word in zip(owner.tolist(), flat.filter(pa.array(missing)).to_pylist(), strict=True):
-                rare[row].add(word)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([sorted(x) for x in rare], pa.list_(pa.string()))], names=[*batch.schema.names, "rare"])
-
-    return run
-
-
-def decode(ids: list[int], tokens: list[bytes]) -> bytes:
-    """The bytes that token ids stand for."""
-    return b"".join(map(tokens.__getitem__, ids))
-
-
-def _digest(known: Callable[[], pa.Table], ranks: Callable[[], dict[bytes, int]]) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known()
-        tokens = [b""] * (max(ranks().values()) + 1)
-        for token, rank in ranks().items():
-            tokens[rank] = token
-
-        def told(words: list[str], ids: list[list[int]]) -> dict[str, tuple[str, bytes]]:
-            """Each distinct word's ids as text, and the bytes that they decode to."""
-            return {word: (" ".join(map(str, x)), decode(x, tokens)) for word, x in zip(words, ids, strict=True)}
-
-        common = told(table["word"].to_pylist(), table["ids"].to_pylist())
-        for batch in batches:
-            rows = []
-            for row in range(batch.num_rows):
-                own = told(batch.column("rare")[row].as_py(), batch.column("rare_ids")[row].as_py())
-                words = [own.get(word) or common[word] for word in batch.column("pieces")[row].as_py()]
-                text = " ".join([ids for ids, _ in words]).encode()
-                count = text.count(b" ") + 1 if text else 0
-                rows.append((count, hashlib.sha256(text).hexdigest(), hashlib.sha256(b"".join([piece for _, piece in words])).hexdigest()))
-            counts, encoded, decoded = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                yield look_up(part.column("doc_id"), part.column("pieces"), words, ids, decoded, sizes, ranks)
+
+    def look_up(doc_id: pa.Array, pieces: pa.Array, words: pa.Array, ids: pa.Array, decoded: pa.Array, sizes: np.ndarray, ranks: dict[bytes, int]) -> pa.RecordBatch:
+        flat = pieces.flatten()
+        long = pc.unique(flat.filter(pc.greater(pc.binary_length(flat), LONG_WORD)))
+        if len(long):
+            merges = [merged_long(word.encode(), ranks) for word in long.to_pylist()]
+            words, ids = pa.concat_arrays([words, long]), pa.concat_arrays([ids, pa.array([" ".join(map(str, x)) for x in merges], pa.string())])
+            tokens = {rank: token for token, rank in ranks.items()}
+            decoded = pa.concat_arrays([decoded, pa.array([b"".join(tokens[rank] for rank in x).decode("latin-1") for x in merges], pa.string())])
+            sizes = np.r_[sizes, [len(x) for x in merges]]
+        place = pc.index_in(flat, value_set=words)
+        rare = pc.is_null(place).to_numpy(zero_copy_only=False)
+        lengths = pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(pieces)), lengths)
+        # Every rare word ends a run, and so does every text.
+        runs = row + np.cumsum(rare) - rare
+        taken = place.drop_null()
+        bounds = pa.array(np.searchsorted(runs[~rare], np.arange(len(pieces) + rare.sum() + 1)), pa.int32())
+        before = np.r_[0, np.cumsum(np.bincount(row[rare], minlength=len(pieces)))]
+        of_rows = pa.array(before + np.arange(len(pieces) + 1), pa.int32())
+        joined = [pa.ListArray.from_arrays(of_rows, pc.binary_join(pa.ListArray.from_arrays(bounds, values.take(taken)), mark)) for values, mark in ((ids, " "), (decoded, ""))]
+        count = np.bincount(row[~rare], sizes[taken.to_numpy()], len(pieces)).astype(np.int64)
+        left = pa.ListArray.from_arrays(pa.array(before, pa.int32()), flat.filter(pa.array(rare)))
+        return pa.RecordBatch.from_arrays([doc_id, pa.array(count), *joined, left], names=["doc_id", "n", "ids", "decoded", "rare"])
 
     return run
 
@@ -184,11 +216,21 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     bytes that decoding the ids gives. Null and empty texts have no tokens.
     Repeated rows are encoded each. Only doc_id and text are read.
     """
-    context = docs.sparkSession.sparkContext
     rank_map = RankMap(ranks)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.regexp_extract_all(text, F.lit("(?U)" + SPLIT_PATTERN), F.lit(0)).alias("pieces"))
-    known, vocabulary = context.broadcast(_frequent(pieces, rank_map)), context.broadcast(ranks)  # both of bounded size
-    rare = pieces.mapInArrow(_rare(lambda: known.value), "doc_id long, pieces array<string>, rare array<string>")
-    folded = rare.withColumn("rare_ids", F.transform("rare", lambda word: merged(word.cast("binary"), rank_map)))
-    return folded.mapInArrow(_digest(lambda: known.value, lambda: vocabulary.value), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    known = docs.sparkSession.sparkContext.broadcast((_frequent(pieces, rank_map), ranks))  # both of bounded size
+    found = pieces.mapInArrow(_look_up(lambda: known.value), "doc_id long, n long, ids array<string>, decoded array<string>, rare array<string>")
+    found = found.withColumn("folded", F.transform("rare", lambda word: merged(word.cast("binary"), rank_map)))
+
+    def woven(runs: str, between: Callable[[Column], Column], mark: str) -> Column:
+        """The texts of the runs with those of the words between them."""
+        parts = F.transform(runs, lambda run, i: F.array(run, between(F.coalesce(F.get("folded", i), F.array().cast("array<int>")))))
+        return F.array_join(F.filter(F.flatten(parts), lambda x: x != ""), mark)
+
+    return found.select(
+        "doc_id",
+        (F.col("n") + F.aggregate("folded", F.lit(0).cast("long"), lambda sum, ids: sum + F.size(ids))).alias("n_tokens"),
+        F.sha2(woven("ids", lambda ids: F.array_join(ids, " "), " "), 256).alias("ids_sha256"),
+        F.sha2(F.encode(woven("decoded", rank_map.decoded, ""), "ISO-8859-1"), 256).alias("decoded_sha256"),
+    )

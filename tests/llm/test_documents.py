@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from partnerlens.llm.byte_pairs import encode_documents
+from partnerlens.llm.byte_pairs import encode_documents, merged_long
 from partnerlens.llm.language import learn_languages, predict_languages
 from partnerlens.llm.near_duplicates import near_duplicates
 from partnerlens.llm.packing import SPLIT_PATTERN, cuts, pack_documents, read_ranks
@@ -40,7 +40,9 @@ def encoding(ranks):
 
 
 def test_byte_pairs_equal_the_tokenizer_and_decode_to_the_text(spark, ranks, encoding):
-    texts = [*ODD, "It's a test: 12345 words, isn't it?   Yes!"]
+    random.seed(6)
+    texts = [*ODD, "It's a test: 12345 words, isn't it?   Yes!", "a" * 300_000 + " b", "".join(random.choices("abcdeghiorstÄé", k=100_000))]
+    texts += [" ".join("".join(random.choices("aeirstn", k=random.randrange(1, 9))) for _ in range(30)) for _ in range(60)]
     for row in encode_documents(_docs(spark, texts), ranks).collect():
         text = texts[row.doc_id] or ""
         ids = encoding.encode_ordinary(text)
@@ -48,6 +50,13 @@ def test_byte_pairs_equal_the_tokenizer_and_decode_to_the_text(spark, ranks, enc
         assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
 
 
+def test_long_words_merge_like_the_tokenizer(ranks, encoding):
+    random.seed(7)
+    for letters in ("ab", "aeinrst", "xé漢"):
+        word = "".join(random.choices(letters, k=5000))
+        assert merged_long(word.encode(), ranks) == encoding.encode_ordinary(word)
+
+
 def test_packing_places_every_token_once_without_gaps(spark, ranks, encoding):
     texts = [*ODD, *(" word" * n for n in range(0, 400, 7))]
     rows = pack_documents(_docs(spark, texts), ranks, capacity=128).collect()
