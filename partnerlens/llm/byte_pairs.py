@@ -2,10 +2,10 @@
 
 A word's bytes are merged pair by pair, always the pair whose joint bytes have
 the lowest rank, until no pair is in the vocabulary. That fold runs on distinct
-words: words that are frequent in a sample of the texts are folded once and sent
-to all tasks as a dictionary of bounded size. It only saves work; the words that
-it lacks are folded where they stand. No text is shuffled. Decoding joins the
-byte pieces that the ids stand for.
+words: the most frequent words of all texts are folded once and sent to all
+tasks as a dictionary of bounded size; the words that it lacks are folded where
+they stand. No text is shuffled. Decoding joins the byte pieces that the ids
+stand for.
 """
 
 from __future__ import annotations
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from partnerlens.llm.components import saved
 from partnerlens.llm.packing import SPLIT_PATTERN
 
-#: Distinct words in the dictionary that every task holds, at most, and the share of texts they are counted in, one in so many.
-DICTIONARY_WORDS, SAMPLED = 100_000, 16
+#: Distinct words in the dictionary that every task holds, at most.
+DICTIONARY_WORDS = 500_000
 #: A word of more bytes is merged with a queue, as a fold over it would copy it for each merge.
 LONG_WORD = 256
 #: Texts that a task looks up at a time.
-ROWS = 1024
+ROWS = 4096
 
 
 class RankMap:
@@ -156,8 +156,7 @@ def merged_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 def _frequent(pieces: DataFrame, ranks: RankMap) -> pa.Table:
     """Frequent words with their ids and what these decode to: at most DICTIONARY_WORDS of at most 64 bytes."""
-    sample = pieces.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
-    counts = sample.select(F.explode("pieces").alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("octet_length(word) <= 64")
+    counts = pieces.select(F.explode("pieces").alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("octet_length(word) <= 64")
     counts = saved(counts.select("word", F.floor(F.log(F.col("n")) * 8).alias("size")), "words")
     least, room = 0, DICTIONARY_WORDS
     for row in counts.groupBy("size").agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect():
