@@ -1,8 +1,8 @@
 """Toxicity of documents by a string kernel that tolerates gaps and inserted characters.
 
 Two words are as similar as the letter triples they share, where a triple may
-skip letters at the price of a lower weight. So "idxiot" stays close to
-"idiot", and an insult's stem to its inflections. A sentence is described by
+skip letters at the price of a lower weight. So an insult's stem stays close to
+its inflections; each inserted letter makes a short word less alike. A sentence is described by
 the best match of its words with each of a few landmark words (the Nystroem
 approximation of the kernel), and a linear support vector machine on those
 matches judges it. A document is as toxic as its worst sentence.
