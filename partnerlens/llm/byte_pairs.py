@@ -63,6 +63,7 @@ class RankMap:
         self._shifts = self._literal(shifts, "int")
         self._keys, self._ranks = self._literal([x[0] for x in found], "bigint"), self._literal([x[1] for x in found], "int")
         self._bytes = self._literal([ranks[bytes([value])] for value in range(256)], "int")
+        self._byte_pairs = self._literal([ranks.get(bytes([left, right])) for left in range(256) for right in range(256)], "int")
         tokens = {rank: token.decode("latin-1") for token, rank in ranks.items()}
         self._tokens_text = self._literal([tokens.get(rank) for rank in range(self._tokens)], "string")
 
@@ -70,9 +71,14 @@ class RankMap:
     def _literal(values: list, kind: str) -> Column:
         return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
-    def of_bytes(self, word: Column) -> Column:
-        """The token ids of a binary's single bytes."""
-        return F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.get(self._bytes, F.ascii(byte)))
+    def start(self, word: Column) -> Column:
+        """A binary's single bytes as token ``ids``, and the rank of each with the next one as ``pairs``."""
+
+        def look(codes: Column) -> Column:
+            pairs = F.transform(codes, lambda code, i: F.get(self._byte_pairs, code * 256 + F.get(codes, i + 1)))
+            return F.struct(F.transform(codes, lambda code: F.get(self._bytes, code)).alias("ids"), pairs.alias("pairs"))
+
+        return _bound(F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), F.ascii), look)
 
     def decoded(self, ids: Column) -> Column:
         """The bytes that token ids stand for, each byte as the character of its number."""
@@ -99,11 +105,6 @@ def merged(word: Column, ranks: RankMap) -> Column:
     The state holds the tokens so far and the rank of each with its successor;
     a merge looks up only the two pairs that it makes.
     """
-    start = _bound(
-        ranks.of_bytes(word),
-        lambda ids: F.struct(ids.alias("ids"), F.transform(ids, lambda x, i: ranks.of_pair(x, F.get(ids, i + 1))).alias("pairs")),
-    )
-
     def step(state: Column, _: Column) -> Column:
         ids, pairs = state["ids"], state["pairs"]
 
@@ -121,7 +122,7 @@ def merged(word: Column, ranks: RankMap) -> Column:
         place = _bound(F.array_min(pairs), lambda rank: F.struct(rank.alias("rank"), F.array_position(pairs, rank).cast("int").alias("at")))
         return F.when(F.array_min(pairs).isNull(), state).otherwise(_bound(place, merge))
 
-    return F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), start, step)["ids"]
+    return F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), ranks.start(word), step)["ids"]
 
 
 def merged_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
