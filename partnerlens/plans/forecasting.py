@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens.operators import forecast as FC
+from partnerlens.operators import revenue_model
 from partnerlens.sources.storage import shared_root
 from partnerlens.sources.tables import read_table
 
@@ -97,3 +98,15 @@ def partner_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest of both methods on every partner's own series."""
     return FC.backtest_report(partner_series(spark, data_dir), PARTNER_KEY).orderBy(F.col("partner_id"))
+
+
+def partner_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's next three months, and the last three as a backtest, by one model over all partners.
+
+    The monthly sums are checkpointed, as learning reads them several times.
+    """
+    shared_root(spark)
+    monthly = partner_series(spark, data_dir).checkpoint()
+    last_month = monthly.agg(F.max("month")).first()[0]
+    listed = monthly.join(read_table(spark, data_dir, "partner_dim").select("partner_id"), "partner_id", "left_semi")
+    return revenue_model.partner_revenue_model(listed, last_month)
