@@ -7,7 +7,7 @@ collapsed by map-side partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.functions.numeric import exact, ratio_half_up
@@ -37,23 +37,35 @@ def revenue_concentration(fact: DataFrame, partner_dim: DataFrame) -> DataFrame:
     )
 
 
+def _campaign_totals(fact: DataFrame, campaign_dim: DataFrame, *groups: Column) -> DataFrame:
+    """The fact's sums by campaign name and ``groups``.
+
+    Rows are summed by campaign id before the join, so it sees few rows however
+    large the fact or the campaign list is.
+    """
+
+    def summed(rows: DataFrame, *keys: str | Column) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.sum("clicks").alias("clicks"),
+            F.sum("conversions").alias("conversions"),
+            F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+            F.sum("commission_paid").cast(MONEY_SUM).alias("commission_paid"),
+        )
+
+    by_id = summed(fact, "campaign_id", *groups)
+    names = by_id.columns[1:-4]
+    return summed(by_id.join(campaign_dim, "campaign_id", "inner"), "campaign_name", *names).withColumnsRenamed(
+        {"clicks": "total_clicks", "conversions": "total_conversions", "revenue": "total_revenue", "commission_paid": "total_commission"}
+    )
+
+
 def campaign_effectiveness(fact: DataFrame, campaign_dim: DataFrame, n: int = 20) -> DataFrame:
     """The n campaign, device and region cells with the most revenue.
 
-    The campaign dimension is a fixed, small list, so it is broadcast; fact
-    rows whose campaign is missing or unknown drop out of the inner join.
+    Fact rows whose campaign is missing or unknown are left out.
     Groups are by campaign name, so two ids sharing a name form one group.
     """
-    cells = (
-        fact.join(F.broadcast(campaign_dim), "campaign_id", "inner")
-        .groupBy("campaign_name", "device_type", "region")
-        .agg(
-            F.sum("clicks").alias("total_clicks"),
-            F.sum("conversions").alias("total_conversions"),
-            F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
-            F.sum("commission_paid").cast(MONEY_SUM).alias("total_commission"),
-        )
-    )
+    cells = _campaign_totals(fact, campaign_dim, F.col("device_type"), F.col("region"))
     return (
         cells.select(
             "campaign_name",
@@ -213,15 +225,7 @@ def campaign_monthly_trend(fact: DataFrame, campaign_dim: DataFrame) -> DataFram
     Fact rows whose campaign is missing or unknown are left out; two ids
     sharing a name are one campaign, as in campaign_effectiveness.
     """
-    cells = (
-        fact.join(F.broadcast(campaign_dim), "campaign_id", "inner")
-        .groupBy("campaign_name", F.trunc("click_date", "month").alias("month"))
-        .agg(
-            F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
-            F.sum("clicks").alias("total_clicks"),
-            F.sum("conversions").alias("total_conversions"),
-        )
-    )
+    cells = _campaign_totals(fact, campaign_dim, F.trunc("click_date", "month").alias("month"))
     return cells.select(
         "campaign_name",
         "month",
