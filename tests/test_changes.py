@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from partnerlens.operators import changes_sql as sql
 from partnerlens.operators import cleaning as C
+from partnerlens.operators.cube import performance_cube
 from partnerlens.plans import analytics, corrections, feed
 from partnerlens.schemas import FEED_COLUMNS
 from partnerlens.sources import fact_store
@@ -105,3 +106,17 @@ def test_bridge_parts_add_up_and_cube_keeps_every_total(spark, medium_dir):
     cube = analytics.performance_cube(spark, medium_dir)
     subsets = cube.groupBy(*(F.col(c).isNull().alias(c) for c in ("month", "partner_type", "campaign_name", "device_type", "region"))).agg(F.sum("total_revenue").alias("all"))
     assert subsets.count() == 32 and subsets.select("all").distinct().count() == 1
+
+
+def test_cube_counts_partners_without_multiplying_the_fact(spark):
+    columns = "source_row_id long, partner_id string, campaign_id int, click_date date, clicks long, conversions long, revenue decimal(12,2), commission_paid decimal(12,2), device_type string, region string"
+    day = dt.date(2025, 3, 4)
+    rows = [(n, partner, campaign, day, 10, 1, Decimal(5), Decimal(1), device, "US") for n, (partner, campaign, device) in enumerate([("a", 1, "Mobile"), ("a", 2, "Tablet"), ("b", 1, "Mobile"), ("c", 3, None)])]
+    partners = spark.createDataFrame([("a", "One"), ("b", "Two"), ("a", "Two")], "partner_id string, partner_type string")
+    campaigns = spark.createDataFrame([(1, "x"), (2, "y")], "campaign_id int, campaign_name string")
+    cube = performance_cube(spark.createDataFrame(rows, columns), partners, campaigns)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    found = {tuple(row)[1:4]: row.num_partners for row in cube.where("month is null and region is null").collect() if row.device_type or row.total_clicks}
+    assert found[(None, "x", None)] == 2 and found[("Two", None, None)] == 2 and found[("One", None, None)] == 1 and found[("Unknown", "Unknown", None)] == 1
+    total = cube.where("total_clicks = 60 and month is null and device_type is null and region is null and partner_type is null and campaign_name is null").first()
+    assert total.num_partners == 3
