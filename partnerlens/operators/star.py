@@ -16,7 +16,7 @@ from partnerlens.sources.storage import shared_root
 # Which clean row of a partner is the latest: greatest row id, then latest
 # arrival; a re-sent row that still ties is decided by its values, so the
 # result never depends on the order rows were read in.
-LATEST_ORDER = ("source_row_id", "received_at", "partner_name", "partner_type")
+LATEST_VERSION = ("latest", "partner_name", "partner_type")
 
 # Order of fact ids: row id, arrival, then every remaining value.
 FACT_ORDER_TIEBREAK = (
@@ -43,16 +43,30 @@ def _latest(columns: Sequence[str], order: Sequence[str]) -> F.Column:
     return F.max_by(F.struct(*columns), F.struct(*order))
 
 
+def _partner_versions(clean: DataFrame) -> DataFrame:
+    """Each name and type of a partner once, with ``latest``: the place of its latest row.
+
+    That is the source_row_id and the microseconds of received_at in one number.
+    Spark adds up numbers in a hash table of one entry per version, while for
+    the greatest of structs it would sort all clean rows.
+    """
+    seconds = F.expr("CAST(CAST(received_at - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS INTERVAL SECOND) AS DECIMAL(18,6))")
+    # Times lie between -10^11 and 3 * 10^11 seconds; a missing one comes first.
+    place = F.expr("CAST(source_row_id AS DECIMAL(19,0)) * 1000000000000") + F.coalesce(seconds, F.lit(-(10**11)).cast("decimal(12,0)"))
+    return clean.groupBy("partner_id", "partner_name", "partner_type").agg(F.max(place).alias("latest"))
+
+
 def dim_partner(clean: DataFrame) -> DataFrame:
     """One row per partner id; its latest clean row supplies name and type.
 
     Latest means the greatest source_row_id, then the latest received_at.
-    ``max_by`` aggregates partially on the map side, so a partner with a
-    third of all rows still sends one row per task to the shuffle.
+    Rows are aggregated partially on the map side, so a partner with a
+    third of all rows still sends few rows per task to the shuffle.
     """
     return (
-        clean.groupBy("partner_id")
-        .agg(_latest(["partner_name", "partner_type"], LATEST_ORDER).alias("w"))
+        _partner_versions(clean)
+        .groupBy("partner_id")
+        .agg(_latest(["partner_name", "partner_type"], LATEST_VERSION).alias("w"))
         .select("partner_id", "w.partner_name", "w.partner_type")
     )
 
@@ -132,11 +146,12 @@ def partner_name_changes(clean: DataFrame) -> DataFrame:
     many names and types each partner had and which ones won.
     """
     return (
-        clean.groupBy("partner_id")
+        _partner_versions(clean)
+        .groupBy("partner_id")
         .agg(
             F.countDistinct("partner_name").alias("n_names"),
             F.countDistinct("partner_type").alias("n_types"),
-            _latest(["partner_name", "partner_type"], LATEST_ORDER).alias("w"),
+            _latest(["partner_name", "partner_type"], LATEST_VERSION).alias("w"),
         )
         .filter((F.col("n_names") > 1) | (F.col("n_types") > 1))
         .select(

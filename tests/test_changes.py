@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from partnerlens.operators import changes_sql as sql
 from partnerlens.operators import cleaning as C
+from partnerlens.operators import star
 from partnerlens.operators.cube import performance_cube
 from partnerlens.plans import analytics, corrections, feed
 from partnerlens.schemas import FEED_COLUMNS
@@ -120,3 +122,12 @@ def test_cube_counts_partners_without_multiplying_the_fact(spark):
     assert found[(None, "x", None)] == 2 and found[("Two", None, None)] == 2 and found[("One", None, None)] == 1 and found[("Unknown", "Unknown", None)] == 1
     total = cube.where("total_clicks = 60 and month is null and device_type is null and region is null and partner_type is null and campaign_name is null").first()
     assert total.num_partners == 3
+
+
+def test_partner_versions_are_found_without_sorting_all_rows(spark):
+    clean = _clean(spark, {"row_id": "7", "partner_name": "Old", "received_at": _at(1)}, {"row_id": "7", "partner_name": "New", "received_at": _at(2)}, {"row_id": "6", "partner_name": "Zed", "received_at": _at(3)})
+    for query in (star.partner_name_changes, star.dim_partner):
+        plan = query(clean)._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"(\w+)Aggregate\(", plan)[-1] == "Hash"
+    row = star.partner_name_changes(clean).first()
+    assert (row.n_names, row.latest_name) == (3, "New") and star.dim_partner(clean).first().partner_name == "New"
