@@ -5,8 +5,9 @@ only the parts that its batch touches, into a folder of its own, and then
 commits: one small file says for every part which folder holds it now. Readers
 follow the last commit, so a merge that fails or runs twice harms nothing.
 
-Beside the rows, each part keeps when every row's versions arrived. That tells
-a version delivered again from a new one, however many there are.
+Beside the rows, each part keeps when every row's earlier versions arrived, as
+rows without values. That tells a version delivered again from a new one,
+however many there are.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Row ids of one part.
 PART_ROWS = 1_000_000
 _COMMITS = "number long, batch string, part long, folder string"
-_ARRIVALS = "source_row_id long, received_at timestamp_ntz"
+#: A part is merged in so many pieces, each in one task.
+_PIECES = 8
 
 
 def _commits(spark: SparkSession, root: str) -> DataFrame:
@@ -37,10 +39,11 @@ def merged_batches(spark: SparkSession, root: str) -> set[str]:
     return {row.batch for row in _commits(spark, root).select("batch").distinct().collect()}
 
 
-def _stored(spark: SparkSession, places: dict[int, str], kind: str, schema: str | object) -> DataFrame:
-    """The rows, or arrivals, of the parts in ``places``."""
-    paths = [f"{folder}/{kind}/part={part}" for part, folder in places.items()]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+def _stored(spark: SparkSession, places: dict[int, str], schema) -> DataFrame:
+    """The parts in ``places``: the columns of ``schema``, n_versions, and whether the row is the newest version."""
+    fields = ", ".join([*(f"{field.name} {field.dataType.simpleString()}" for field in schema.fields), "n_versions long, newest boolean"])
+    paths = [f"{folder}/part={part}" for part, folder in places.items()]
+    return spark.read.schema(fields).parquet(*paths) if paths else spark.createDataFrame([], fields)
 
 
 def merge_batch(batch: DataFrame, root: str, name: str, part_rows: int = PART_ROWS) -> None:
@@ -61,16 +64,20 @@ def merge_batch(batch: DataFrame, root: str, name: str, part_rows: int = PART_RO
     old = {part: folder for part, folder in places.items() if part in set(touched)}
     values = [c for c in batch.columns if c not in ("source_row_id", "received_at")]
 
-    known = _stored(spark, old, "arrivals", _ARRIVALS)
-    arrivals = known.unionByName(batch.select("source_row_id", "received_at")).distinct()
-    rows = _stored(spark, old, "rows", batch.schema).unionByName(batch)
-    newest = F.max_by(F.struct(*values, "received_at"), F.struct("received_at", *values))
-    rows = rows.groupBy("source_row_id").agg(newest.alias("newest")).select("source_row_id", "newest.*")
-    counts = arrivals.groupBy("source_row_id").agg(F.count("*").alias("n_versions"))
+    rows = _stored(spark, old, batch.schema).select(*batch.columns).unionByName(batch)
+    rows = rows.withColumns({"part": part, "piece": F.pmod("source_row_id", F.lit(_PIECES))}).repartition("part", "piece")
+    # Rows are dealt out and sorted once; everything else follows from their order.
+    row = Window.partitionBy("part", "piece", "source_row_id")
+    latest = row.orderBy(*[F.desc(c) for c in ("received_at", *values)])
+    rows = rows.withColumns({"place": F.row_number().over(latest), "later": F.lag("received_at").over(latest)})
+    arrivals = rows.where((F.col("place") == 1) | ~F.col("received_at").eqNullSafe(F.col("later")))
+    newest = F.col("place") == 1
+    merged = arrivals.withColumn("n_versions", F.count("*").over(row)).select(
+        "source_row_id", "received_at", *[F.when(newest, F.col(c)).alias(c) for c in (*values, "n_versions")], newest.alias("newest"), "part"
+    )
 
     folder = f"{root}/merge-{uuid.uuid4().hex[:12]}"
-    arrivals.withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/arrivals")
-    rows.join(counts, "source_row_id").withColumn("part", part).write.partitionBy("part").parquet(f"{folder}/rows")
+    merged.write.partitionBy("part").parquet(folder)
     places |= dict.fromkeys(touched, folder)
     commit = [(last + 1, name, part, folder) for part, folder in places.items()] or [(last + 1, name, None, None)]
     spark.createDataFrame(commit, _COMMITS).coalesce(1).write.mode("append").parquet(f"{root}/commits")
@@ -81,5 +88,4 @@ def read_fact(spark: SparkSession, root: str, schema) -> DataFrame:
     commits = _commits(spark, root)
     last = commits.agg(F.max("number")).first()[0]
     places = {row.part: row.folder for row in commits.where((F.col("number") == last) & F.col("part").isNotNull()).collect()}
-    fields = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema.fields)
-    return _stored(spark, places, "rows", f"{fields}, n_versions long")
+    return _stored(spark, places, schema).where("newest").drop("newest")

@@ -124,6 +124,13 @@ def test_cube_counts_partners_without_multiplying_the_fact(spark):
     assert total.num_partners == 3
 
 
+def test_merge_stores_each_row_once(spark):
+    root = new_location(spark, "fact")
+    fact_store.merge_batch(_clean(spark, {"row_id": "5"}, {"row_id": "6"}, {"row_id": "6"}), root, "one")
+    folder = fact_store._commits(spark, root).first().folder
+    assert spark.read.option("recursiveFileLookup", True).parquet(folder).count() == 2
+
+
 def test_partner_versions_are_found_without_sorting_all_rows(spark):
     clean = _clean(spark, {"row_id": "7", "partner_name": "Old", "received_at": _at(1)}, {"row_id": "7", "partner_name": "New", "received_at": _at(2)}, {"row_id": "6", "partner_name": "Zed", "received_at": _at(3)})
     for query in (star.partner_name_changes, star.dim_partner):
