@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from partnerlens.llm.components import saved
 from partnerlens.llm.language import learn_languages, without_unknown
+from partnerlens.llm.lookup import rows_without_keys
 from partnerlens.llm.near_duplicates import near_duplicates
 from partnerlens.llm.packing import pack_documents, read_ranks
 from partnerlens.llm.queries import table, vocabulary_file
@@ -40,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     members = found.unionByName(found.select(F.col("component_id").alias("_row"), "component_id").distinct())
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = rows.select("_row", "doc_id").join(members, "_row").groupBy("component_id").agg(F.min(rank).alias("first")).select("first._row")
-    rejected = members.select("_row").join(first, "_row", "left_anti")
-    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
+    rejected = saved(members.select("_row").join(first, "_row", "left_anti"), "rejected")
+    return rows_without_keys(rows, rejected, "_row").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ hashes. The steps:
    The sketch of their union estimates the similarity, and the full shingle
    sets confirm the best estimate of each class.
 4. Lists that still hold several components are compared block by block on the
-   sets of all shingles, with hashes cut to 32 bits. A block returns only the
-   links that join components, and the full hashes confirm those.
+   full shingle sets. A block returns only the links that join components, so
+   fewer than it has documents.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.llm.components import connected_components, saved
+from partnerlens.llm.lookup import with_maybe
 from partnerlens.llm.words import WordScanner, mixed
 
 SKETCH = 32
@@ -36,13 +37,9 @@ SKETCH = 32
 #: they share 25.6 of 32 with a standard deviation of 2.3; fewer than this in 7 of a million such pairs.
 SHARED_AT_LEAST = 15
 #: Classes of one list, and their shingles, that are compared in one piece.
-BLOCK, BLOCK_SHINGLES = 512, 1 << 22
-#: Bits of the filter that keeps most unwanted texts out of a shuffle; it takes 4 MB at most.
-FILTER_BITS = 1 << 24
+BLOCK, BLOCK_SHINGLES = 512, 1 << 21
 #: Shingles that so many documents of a block share are counted pair by pair.
 FEW = 8
-#: Common shingles that cut hashes may at most feign in two sets of many thousands.
-FEIGNED = 3
 _NONE = np.uint64(2**64 - 1)
 _FACTORS = np.random.default_rng(11).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -90,13 +87,13 @@ def sketches(docs: DataFrame, width: int = 5) -> DataFrame:
     )
 
 
-def _setter(width: int, kind: type) -> Callable:
+def _setter(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WordScanner()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                found = [np.unique(x.astype(kind)).tobytes() for x in shingle_sets(width, scanner, part.column("text"))]
+                found = [x.tobytes() for x in shingle_sets(width, scanner, part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
     return run
@@ -179,22 +176,16 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _link_block(percent: int) -> Callable:
-    """Links on the cut hashes between a block's documents; one for each two components that they join.
-
-    A pair that could owe its link to cut hashes joins nothing here, so that
-    no other link is left out for it; all such pairs are returned.
-    """
+    """Links between a block's documents; one for each two components that they join."""
 
     def run(rows: pa.Table) -> pa.Table:
         doc, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
         out: list[tuple[int, int]] = []
         if len(doc) > 1 and component.min() != component.max():
-            sets = [np.frombuffer(x.as_py(), np.uint32) for x in rows["shingles"]]
-            size, common = np.array([len(x) for x in sets]), _common(sets)
+            sets = [np.frombuffer(x.as_py(), np.uint64) for x in rows["shingles"]]
+            size, common = np.array([len(x) for x in sets]), _common(sets).astype(np.int64)
             both = size[:, None] + size[None, :]
-            other = component[:, None] > component[None, :]
-            linked = other & (100 * common >= percent * (both - common))
-            sure = other & (100 * (common - FEIGNED) >= percent * (both + 2 * FEIGNED - common))
+            linked = (component[:, None] > component[None, :]) & (100 * common >= percent * (both - common))
             parent = {int(x): int(x) for x in component}
 
             def top(x: int) -> int:
@@ -202,12 +193,11 @@ def _link_block(percent: int) -> Callable:
                     x = parent[x]
                 return x
 
-            for i, j in zip(*np.nonzero(sure), strict=True):
+            for i, j in zip(*np.nonzero(linked), strict=True):
                 x, y = top(int(component[i])), top(int(component[j]))
                 if x != y:
                     parent[max(x, y)] = min(x, y)
                     out.append((int(doc[i]), int(doc[j])))
-            out += [(int(doc[i]), int(doc[j])) for i, j in zip(*np.nonzero(linked & ~sure), strict=True) if top(int(component[i])) != top(int(component[j]))]
         pairs = np.array(out, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -278,17 +268,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, width: int, kind: type = np.uint64) -> DataFrame:
-    """The shingle sets of the documents in ``wanted``, each hash as a ``kind``.
-
-    A bit for each hash of a wanted doc_id tells which texts can be left out
-    before the rest is shuffled to the exact join.
-    """
+def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of the documents in ``wanted``; most other texts are not shuffled."""
     wanted = wanted.distinct()
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    words = wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
-    maybe = docs.withColumn("bit", bit).join(F.broadcast(words), F.floor(F.col("bit") / 64) == F.col("word")).where("getbit(bits, cast(bit % 64 as int)) = 1").select("doc_id", "text")
-    return saved(maybe.join(wanted, "doc_id").mapInArrow(_setter(width, kind), "doc_id long, shingles binary"), "sets")
+    maybe = with_maybe(docs, wanted, "doc_id").where("_maybe").select("doc_id", "text")
+    return saved(maybe.join(wanted, "doc_id").mapInArrow(_setter(width), "doc_id long, shingles binary"), "sets")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -321,6 +305,5 @@ def _other_links(docs: DataFrame, lists: DataFrame, parts: DataFrame, width: int
     """Links between documents of lists that still hold several components, found block by block."""
     members = lists.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     rows = saved(_blocks(saved(members, "members")), "blocks")
-    sets = _sets(docs, rows.select("doc_id"), width, np.uint32)
-    links = rows.join(sets, "doc_id").groupBy("value", "x", "y").applyInArrow(_link_block(percent), "a long, b long").distinct()
-    return _confirmed(docs, saved(links, "pairs"), width, percent)
+    sets = _sets(docs, rows.select("doc_id"), width)
+    return rows.join(sets, "doc_id").groupBy("value", "x", "y").applyInArrow(_link_block(percent), "a long, b long").distinct()

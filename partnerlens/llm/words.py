@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Texts are scanned together up to this many bytes; a longer text is scanned alone.
 BLOCK_BYTES = 1 << 21
+#: Words are hashed together if they span at most so many bytes, which need 40 times the memory meanwhile.
+HASHED_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -96,41 +98,43 @@ class WordScanner:
         begins[cuts] |= inside[1:-1][cuts]
         stops[cuts - 1] |= inside[1:-1][cuts - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        if len(data) >= len(self._up):
-            size = max(len(data) + 1, BLOCK_BYTES + 1)
-            self._up, self._down = _powers(size, _BASE), _powers(size, pow(_BASE, -1, 2**64))
         lower = _LOWER[data]
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[lower] * self._up[: len(data)], out=sums[1:])
-        hashes = mixed((sums[end] - sums[start]) * self._down[start])
+        hashes, first = np.zeros(len(start), dtype=np.uint64), 0
+        while first < len(start):
+            base = start[first]
+            last = max(int(np.searchsorted(end, base + HASHED_BYTES, side="right")), first + 1)
+            hashes[first:last] = self._hashes(lower[base : end[last - 1]], start[first:last] - base, end[first:last] - base)
+            first = last
         row = np.searchsorted(offsets, start, side="right") - 1
         return Words(row, start, end, hashes, lower)
 
+    def _hashes(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the words between ``start`` and ``end``; a word's place in ``data`` makes no difference."""
+        if len(data) >= len(self._up):
+            size = max(len(data), HASHED_BYTES) + 1
+            self._up, self._down = _powers(size, _BASE), _powers(size, pow(_BASE, -1, 2**64))
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * self._up[: len(data)], out=sums[1:])
+        return mixed((sums[end] - sums[start]) * self._down[start])
+
 
 class WordValues:
     """Values of distinct words, computed once and kept while they are few enough."""
 
     def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 400_000) -> None:
         self._compute, self._limit = compute, limit
-        self._place: dict[int, int] = {}
-        self._values: np.ndarray | None = None
+        self._hashes, self._values = np.zeros(0, dtype=np.uint64), None  # ascending hashes, and a row of values for each
 
     def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the distinct words' values, and for each word the number of its row."""
         distinct, first, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self._place) > self._limit:
-            self._place, self._values = {}, None
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self._place]
-        if new or self._values is None:
+        if len(self._hashes) > self._limit:
+            self._hashes, self._values = np.zeros(0, dtype=np.uint64), None
+        place = np.searchsorted(self._hashes, distinct)
+        new = np.flatnonzero(np.searchsorted(self._hashes, distinct, side="right") == place)
+        if len(new) or self._values is None:
             found = self._compute([words.text(first[i]) for i in new])
-            start = len(self._place)
-            self._place.update((keys[i], start + n) for n, i in enumerate(new))
-            if self._values is None:
-                self._values = found
-            else:
-                if len(self._place) > len(self._values):
-                    room = np.zeros((len(self._values) + len(found), found.shape[1]), found.dtype)
-                    self._values = np.concatenate([self._values, room])
-                self._values[start : start + len(found)] = found
-        return self._values[[self._place[key] for key in keys]], inverse
+            self._values = found if self._values is None else np.insert(self._values, place[new], found, axis=0)
+            self._hashes = np.insert(self._hashes, place[new], distinct[new])
+            place = np.searchsorted(self._hashes, distinct)
+        return self._values[place], inverse
