@@ -1,8 +1,9 @@
 """Loading the feed continuously as daily files arrive.
 
 The landing folder is read with Structured Streaming's file source and the
-declared all-text feed schema. Each micro-batch is validated like a batch
-load; ``foreachBatch`` writes its results under a folder named after the
+declared all-text feed schema. Rows are validated like in a batch load, by the
+stream itself, so that the rules are set up once and not for every micro-batch;
+``foreachBatch`` writes a batch's results under a folder named after the
 batch id, replacing that folder if the batch is run again. Together with the
 stream's checkpoint (which records which files each batch took) this makes
 every sink exactly-once: a restart after a stop or a lost executor re-runs
@@ -85,6 +86,10 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
+def _clean_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None) -> DataFrame:
+    return C.clean_rows(C.validate_rows(read_feed_stream(spark, landing_dir, files_per_batch)))
+
+
 def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 
@@ -102,17 +107,22 @@ def start_feed_stream_load(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each batch's clean rows to the fact and its rejects to the quarantine."""
+    """Append each batch's clean rows to the fact and its rejects to the quarantine.
+
+    A batch is kept between its two writes, with only the columns they need.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        validated = C.validate_rows(batch).persist()
+        batch.persist()
         try:
-            C.clean_rows(validated).write.mode("overwrite").parquet(_batch_folder(paths.fact, batch_id))
-            C.quarantine_rows(validated).write.mode("overwrite").parquet(_batch_folder(paths.quarantine, batch_id))
+            C.clean_rows(batch).write.mode("overwrite").parquet(_batch_folder(paths.fact, batch_id))
+            C.quarantine_rows(batch).write.mode("overwrite").parquet(_batch_folder(paths.quarantine, batch_id))
         finally:
-            validated.unpersist()
+            batch.unpersist()
 
-    return _run(read_feed_stream(spark, landing_dir, files_per_batch), handle, paths.checkpoint("feed"), available_now)
+    validated = C.compact_validated(C.validate_rows(read_feed_stream(spark, landing_dir, files_per_batch)))
+    needed = validated.drop("source_file", "std_partner_id", "std_partner_name")
+    return _run(needed, handle, paths.checkpoint("feed"), available_now)
 
 
 def streamed_fact_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -156,11 +166,11 @@ def start_partner_upsert(
         else:
             versions = session.read.schema(DIM_VERSION_SCHEMA).parquet(_version_folder(paths, batch_id - 1))
             current = versions.filter(F.col("version") == batch_id - 1).drop("version")
-        merged = S.merge_partner_dimension(current, C.clean_rows(C.validate_rows(batch)))
+        merged = S.merge_partner_dimension(current, batch)
         merged.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(_version_folder(paths, batch_id))
 
     return _run(
-        read_feed_stream(spark, landing_dir, files_per_batch), handle, paths.checkpoint("partners"), available_now
+        _clean_feed_stream(spark, landing_dir, files_per_batch), handle, paths.checkpoint("partners"), available_now
     )
 
 
@@ -206,11 +216,10 @@ def start_daily_partner_revenue(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = on_time(C.clean_rows(C.validate_rows(batch)), late_after_days)
-        daily_partner_totals(clean).write.mode("overwrite").parquet(_batch_folder(paths.daily_partials, batch_id))
+        daily_partner_totals(on_time(batch, late_after_days)).write.mode("overwrite").parquet(_batch_folder(paths.daily_partials, batch_id))
 
     return _run(
-        read_feed_stream(spark, landing_dir, files_per_batch), handle, paths.checkpoint("daily"), available_now
+        _clean_feed_stream(spark, landing_dir, files_per_batch), handle, paths.checkpoint("daily"), available_now
     )
 
 

@@ -107,3 +107,23 @@ def test_on_time_row_in_a_file_that_lands_late_is_counted_once(spark, landing):
     got = sorted(tuple(r) for r in FS.daily_partner_revenue(spark, paths).collect())
     clean = FS.on_time(C.clean_rows(C.validate_rows(_all(spark, frames))))
     assert got == sorted(tuple(r) for r in FS.daily_partner_totals(clean).collect())
+
+
+def test_rules_are_set_up_once_for_all_batches(spark, landing, monkeypatch):
+    arrivals, paths = landing
+    for n, frame in enumerate(_deliveries(spark)):
+        _deliver(frame, arrivals, n)
+    setups = []
+    validate_rows = C.validate_rows
+
+    def counted(*args, **kwargs):
+        setups.append(1)
+        return validate_rows(*args, **kwargs)
+
+    monkeypatch.setattr(C, "validate_rows", counted)
+    for start in (FS.start_feed_stream_load, FS.start_partner_upsert, FS.start_daily_partner_revenue):
+        setups.clear()
+        query = start(spark, arrivals, paths, files_per_batch=1)
+        FS.run_to_end(query)
+        assert len(query.recentProgress) == 3
+        assert len(setups) == 1
